@@ -273,3 +273,28 @@ def batch_dedupe(valid: DataFrame) -> DataFrame:
         F.col("_f.latitude").alias("latitude"), F.col("_f.longitude").alias("longitude"),
         F.col("_f.line_no").alias("first_line"), "copies",
     )
+
+
+def table_diff(before: DataFrame, after: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Rows added, changed and removed between two states of a table (one row).
+
+    With keys: added/removed count keys present on one side only, changed counts keys on
+    both sides whose rows differ in any column (audit times included, NULL equal to
+    NULL).  Without keys, rows are compared whole as multisets and nothing is "changed".
+    """
+    if not keys:
+        return before.sparkSession.range(1).select(
+            after.exceptAll(before).agg(F.count(F.lit(1))).scalar().alias("rows_added"),
+            F.lit(0).cast("bigint").alias("rows_changed"),
+            before.exceptAll(after).agg(F.count(F.lit(1))).scalar().alias("rows_removed"),
+        )
+    cols = [c for c in before.columns if c not in keys]
+    b = before.select(*keys, F.struct(*cols).alias("_b"))
+    a = after.select(*keys, F.struct(*cols).alias("_a"))
+    j = b.join(a, list(keys), "full")
+    return j.agg(
+        F.count(F.when(F.col("_b").isNull(), 1)).alias("rows_added"),
+        F.count(F.when(F.col("_b").isNotNull() & F.col("_a").isNotNull()
+                       & ~F.col("_b").eqNullSafe(F.col("_a")), 1)).alias("rows_changed"),
+        F.count(F.when(F.col("_a").isNull(), 1)).alias("rows_removed"),
+    )

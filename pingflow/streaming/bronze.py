@@ -66,3 +66,27 @@ def drain(query: StreamingQuery) -> list[dict]:
     if query.exception() is not None:
         raise query.exception()
     return list(query.recentProgress)
+
+
+def consume_increment(
+    spark: SparkSession,
+    table_path: str,
+    schema,
+    checkpoint: str,
+    out_path: str,
+) -> list[dict]:
+    """Run a downstream stream over an append-only table once: copy only the rows
+    appended since its checkpoint to ``out_path`` and stop."""
+    from pingflow.sources.tables import append, read_table_stream
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        append(batch, out_path)
+
+    q = (
+        read_table_stream(spark, table_path, schema)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return drain(q)

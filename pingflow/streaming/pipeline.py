@@ -108,3 +108,34 @@ def run_pass(
                              lay.checkpoint("gold", generation), clock=clock, metrics_path=metrics)
             result.progress["gold"] = drain(q)
     return result
+
+
+def rebuild(spark: SparkSession, bronze_path: str, dimension_path: str, new_root: str,
+            clock: Column | None = None) -> Layout:
+    """Recompute silver, quarantine and gold from the whole bronze history in one batch,
+    into a fresh set of tables under ``new_root`` (e.g. after a rule change).
+
+    The existing tables are only read; callers switch readers to the new root once this
+    returns.  Landing order is explicit in bronze, so the first-landed ping of each key
+    still wins when every file is processed together.
+    """
+    from pingflow.operators import quality
+    from pingflow.plans.batch import gold_of
+    from pingflow.sources.tables import write_snapshot
+    from pingflow.streaming.refine import quarantine_rows, silver_rows
+    from pyspark.sql import functions as F
+    from pyspark import StorageLevel
+
+    lay = Layout(new_root)
+    bronze = read_table(spark, bronze_path, BRONZE)
+    classified = quality.classify(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver_rows(classified, clock).write.mode("errorifexists").partitionBy("event_date").parquet(lay.silver)
+        quarantine_rows(classified, clock).write.mode("errorifexists").parquet(lay.quarantine)
+    finally:
+        classified.unpersist()
+    silver = read_table(spark, lay.silver, SILVER)
+    dim = read_snapshot(spark, dimension_path, DIMENSION, drop=("_updated_at",))
+    gold = gold_of(silver, dim).withColumn("_updated_at", clock if clock is not None else F.current_timestamp())
+    write_snapshot(gold, lay.gold, GOLD, "gold")
+    return lay
