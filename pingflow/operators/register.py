@@ -86,11 +86,9 @@ def dimension_as_of_each(history: DataFrame, attrs: Sequence[str] = ATTRIBUTES)
     exports = history.agg(F.array_sort(F.collect_set("snapshot_id"))).scalar()
     w = Window.partitionBy("truck_id").orderBy("snapshot_id")
     spans = history.withColumn("_next", F.lead("snapshot_id").over(w))
-    expanded = spans.select(
-        F.explode(F.filter(exports, lambda x: (x >= F.col("snapshot_id")) & (
-            F.col("_next").isNull() | (x < F.col("_next"))))).alias("as_of"),
-        "truck_id", *attrs, "changed_in",
-    )
+    expanded = spans.select("*", F.explode(exports).alias("as_of")).filter(
+        (F.col("as_of") >= F.col("snapshot_id")) & (F.col("_next").isNull() | (F.col("as_of") < F.col("_next")))
+    ).select("as_of", "truck_id", *attrs, "changed_in")
     return expanded.withColumnRenamed("as_of", "snapshot_id")
 
 
