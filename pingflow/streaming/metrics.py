@@ -10,7 +10,8 @@ from pingflow.sources.tables import append
 
 def record_batch(batch: DataFrame, stream: str, batch_id: int, metrics_path: str) -> None:
     """Append one row for a micro-batch: its size and event-time span, and the lag of
-    processing behind the newest event (``_event`` column) in seconds.
+    processing behind the newest and the median event (``_event`` column) in seconds;
+    the median is robust to a few far-future timestamps.
 
     One aggregate over the (already persisted or small) batch; the row is written by
     Spark, never assembled on the driver.
@@ -19,6 +20,7 @@ def record_batch(batch: DataFrame, stream: str, batch_id: int, metrics_path: str
         F.count(F.lit(1)).alias("rows"),
         F.min("_event").alias("min_event_ts"),
         F.max("_event").alias("max_event_ts"),
+        F.percentile_approx(F.unix_micros("_event"), 0.5, 1000).alias("_median_us"),
     ).select(
         F.lit(stream).alias("stream"),
         F.lit(int(batch_id)).cast("bigint").alias("batch_id"),
@@ -27,6 +29,7 @@ def record_batch(batch: DataFrame, stream: str, batch_id: int, metrics_path: str
         "min_event_ts",
         "max_event_ts",
         ((F.unix_micros(F.current_timestamp()) - F.unix_micros("max_event_ts")) / 1e6).alias("lag_seconds"),
+        ((F.unix_micros(F.current_timestamp()) - F.col("_median_us")) / 1e6).alias("median_lag_seconds"),
     )
     append(row.coalesce(1), metrics_path)
 
