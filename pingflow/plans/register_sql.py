@@ -1,4 +1,4 @@
-"""Reference SQL for the register queries, written independently of the DataFrame code
+"""Cross-check SQL for the register queries, written independently of the DataFrame code
 as a cross-check (it runs on any engine with window functions and ``IS DISTINCT FROM``).
 Each constant reads a table or view named ``truck_register``."""
 

@@ -5,6 +5,7 @@ from tests.helpers import as_dicts, lines_df, ping
 
 
 def test_rescued_data(spark):
+    # made-up lines for the test, some deliberately truncated or not JSON objects
     lines = [
         ping(),
         ping(extra='"speed":7,"o":{"k":[1,2]}'),
@@ -33,6 +34,7 @@ def test_field_text_by_json_type(spark):
 
 
 def test_malformed_lines(spark):
+    # made-up, deliberately broken lines
     lines = [ping(), "[1,2]", '{"a":1}{"b":2}', '{"a":1} x', "42", "null", "{\"truck_id\":", "text", ""]
     got = [r.line_no for r in parse.malformed(lines_df(spark, lines)).orderBy("line_no").collect()]
     assert got == [2, 3, 4, 5, 6, 7, 8]

@@ -1,4 +1,4 @@
-"""The register queries against their reference SQL, run by DuckDB on the same tables."""
+"""The register queries against their cross-check SQL, run by DuckDB on the same tables."""
 
 import duckdb
 import pytest

@@ -33,6 +33,7 @@ def ts(day, hour):
     return f'"2026-03-{day:02d}T{hour:02d}:00:00Z"'
 
 
+# made-up landed files for the test, with planted duplicates and broken lines
 FILE1 = [
     ping(truck_id='"T1"', ts=ts(3, 10), lat="41.85", lon="-87.65"),
     ping(truck_id='"T2"', ts=ts(3, 9), lat="41.0"),

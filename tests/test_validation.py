@@ -78,6 +78,7 @@ def test_undeclared_fields_never_reject(spark):
 
 
 def test_valid_and_rejected_cover_every_ping(spark):
+    # made-up lines, some deliberately not pings
     lines = [ping(), ping(truck_id="null"), "[1,2]", "gateway heartbeat", ping(lat='"NaN"'), ""]
     c = quality.classify(parse.parse_pings(lines_df(spark, lines)))
     valid = quality.valid_rows(c).count()
