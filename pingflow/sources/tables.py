@@ -49,7 +49,7 @@ SILVER = _schema(
 QUARANTINE = _schema(
     ("truck_id", S, True), ("latitude", S, True), ("longitude", S, True), ("event_ts", S, True),
     ("reason", S, True), ("source_file", S, True), ("line_no", I, True), ("_landed_at", T, True),
-    ("_ingested_at", T, True), ("_quarantined_at", T, True),
+    ("_ingested_at", T, True), ("_quarantined_at", T, True), ("landing_date", DateType(), True),
 )
 DIMENSION = _schema(
     ("truck_id", S, False), ("make", S, True), ("model", S, True), ("capacity_lbs", I, True),

@@ -131,7 +131,9 @@ def rebuild(spark: SparkSession, bronze_path: str, dimension_path: str, new_root
     classified = quality.classify(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         silver_rows(classified, clock).write.mode("errorifexists").partitionBy("event_date").parquet(lay.silver)
-        quarantine_rows(classified, clock).write.mode("errorifexists").parquet(lay.quarantine)
+        quarantine_rows(classified, clock).write.mode("errorifexists").partitionBy("landing_date").parquet(
+            lay.quarantine
+        )
     finally:
         classified.unpersist()
     silver = read_table(spark, lay.silver, SILVER)

@@ -38,7 +38,8 @@ def silver_rows(classified: DataFrame, clock: Column | None = None) -> DataFrame
 
 
 def quarantine_rows(classified: DataFrame, clock: Column | None = None) -> DataFrame:
-    return conform(quality.dedupe_rejects(quality.rejected_rows(classified, clock)), QUARANTINE, "quarantine")
+    rejected = quality.dedupe_rejects(quality.rejected_rows(classified, clock))
+    return conform(rejected.withColumn("landing_date", F.to_date("_landed_at")), QUARANTINE, "quarantine")
 
 
 def insert_into_silver(spark: SparkSession, rows: DataFrame, silver_path: str) -> None:
@@ -57,9 +58,18 @@ def insert_into_silver(spark: SparkSession, rows: DataFrame, silver_path: str) -
 
 
 def insert_into_quarantine(spark: SparkSession, rows: DataFrame, quarantine_path: str) -> None:
-    target = read_table(spark, quarantine_path, QUARANTINE)
+    """Append rejected rows quarantine lacks, NULL matching NULL.
+
+    Quarantine is partitioned by landing date.  The source file is part of the key and
+    all rows of a file share its landing date, so only the partitions of the batch's
+    landing dates can hold a match.
+    """
+    dates = [r[0] for r in rows.select("landing_date").distinct().collect()]
+    if not dates:
+        return
+    target = read_table(spark, quarantine_path, QUARANTINE).filter(F.col("landing_date").isin(dates))
     new = merge.insert_new_null_safe(target, rows, quality.QUARANTINE_KEYS)
-    append(new.select(*[f.name for f in QUARANTINE.fields]), quarantine_path)
+    append(new.select(*[f.name for f in QUARANTINE.fields]), quarantine_path, partition_by=["landing_date"])
 
 
 def refine_batch(
