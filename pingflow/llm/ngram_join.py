@@ -36,7 +36,7 @@ TAGS = (1 << (64 - KEY_BITS)) - 1
 #: Stands for the documents of a shingle that a large part of a task's documents have.
 HOT = TAGS
 HOT_SHARE, HOT_LEAST = 1 / 64, 32
-FLUSH_POSTINGS = 4_000_000
+FLUSH_POSTINGS = 1_000_000
 
 
 def shingle_sets(chunk: tb.Chunk, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

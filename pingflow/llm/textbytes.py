@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 #: Rows in a chunk at most, so that a row's number fits in ten bits.
 CHUNK_ROWS = 1 << 10
 
@@ -82,6 +82,9 @@ def chunks(column: pa.Array) -> Iterator[Chunk]:
         end = min(max(end, row + 1), row + CHUNK_ROWS, n)
         yield Chunk(row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
         row = end
+    # Arrow keeps freed buffers otherwise, which adds up in workers that live long.
+    del filled, where, data
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):
