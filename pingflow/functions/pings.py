@@ -21,24 +21,16 @@ REASON_BAD_LAT = "missing or invalid latitude"
 REASON_BAD_LON = "missing or invalid longitude"
 REASON_LAT_RANGE = "latitude out of range"
 REASON_LON_RANGE = "longitude out of range"
-REASONS = (
-    REASON_MISSING_ID,
-    REASON_BAD_TS,
-    REASON_BAD_LAT,
-    REASON_BAD_LON,
-    REASON_LAT_RANGE,
-    REASON_LON_RANGE,
-)
 
 # An ISO-8601 instant: date, 'T' or one space, hh:mm:ss, optional fraction, optional
 # 'Z' or +hh:mm / -hh:mm offset.  Anything else (bare numbers, a date alone, a time
 # alone, free text) is not an instant, even where Spark's cast would accept it.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
-HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
+HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})\z"
 # A decimal number with optional exponent and surrounding white space, or one of the
 # special values NaN, Infinity, -Infinity.  Rejects '41,8', '41.8d', '1_0' and ''.
 DECIMAL_NUMBER = (
-    r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity)\s*$"
+    r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity)\s*\z"
 )
 
 
@@ -72,18 +64,40 @@ def evaluate_once(df, exprs: dict):
     return df.select(*[F.col(c) for c in df.columns], F.inline(F.array(packed)))
 
 
+def _seal(line: Column) -> Column:
+    """Text that no line holds by chance: its own hash."""
+    return F.xxhash64(line).cast("string")
+
+
 def json_array_of_line(line: Column) -> Column:
-    """The line wrapped in brackets and parsed as ``array<variant>`` (NULL if invalid).
+    """The line and its seal, parsed together as ``array<variant>`` (NULL if invalid).
 
-    ``try_parse_json`` alone ignores text after the first value; inside brackets, a
-    second value, trailing text or a truncated object makes the whole parse fail.
+    ``try_parse_json`` ignores text after the first value.  With the seal as the second of
+    two elements, a second value, a closing bracket or other text after the line's value
+    shows: the seal is missing or in another place.
     """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))).try_cast("array<variant>")
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(',"'), _seal(line), F.lit('"]'))).try_cast("array<variant>")
 
 
-def object_of_array(arr: Column) -> Column:
-    """The single element of ``arr`` as ``map<string, variant>`` when it is an object."""
-    return F.when(F.size(arr) == 1, F.get(arr, 0).try_cast("map<string,variant>"))
+def object_of_array(arr: Column, line: Column) -> Column:
+    """The line's value as ``map<string, variant>`` when it is a single object.
+
+    The variant parser refuses objects that repeat a key.  Those are read as plain text
+    values, and a key's last value counts.
+    """
+    sealed = (F.size(arr) == 2) & (F.get(arr, 1).try_cast("string") == _seal(line))
+    text = F.from_json(F.concat(F.lit("["), line, F.lit(',{"seal":"'), _seal(line), F.lit('"}]')), "array<map<string,string>>")
+    entries = F.filter(F.transform(F.array(text), lambda t: F.when((F.size(t) == 2) & (F.get(t, 1)["seal"] == _seal(line)), F.map_entries(F.get(t, 0)))), lambda e: e.isNotNull())
+    last = F.transform(entries, lambda e: F.map_from_entries(F.transform(
+        F.filter(e, lambda x, i: ~F.exists(F.slice(e, i + 2, F.size(e)), lambda y: y["key"] == x["key"])),
+        lambda x: F.struct(x["key"].alias("key"), x["value"].cast("variant").alias("value")),
+    )))
+    return F.when(arr.isNotNull(), F.when(sealed, F.get(arr, 0).try_cast("map<string,variant>"))).otherwise(F.get(last, 0))
+
+
+def utc_date(instant: Column) -> Column:
+    """The instant's calendar day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
 def field_text(obj: Column, name: str) -> Column:

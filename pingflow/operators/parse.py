@@ -13,7 +13,7 @@ def with_json_object(lines: DataFrame) -> DataFrame:
     (``map<string, variant>``, NULL when the line is not exactly one JSON object)."""
     nonempty = lines.filter(F.col("line") != "")
     arr = P.evaluate_once(nonempty, {"_arr": P.json_array_of_line(F.col("line"))})
-    return arr.withColumn("_obj", P.object_of_array(F.col("_arr"))).drop("_arr")
+    return P.evaluate_once(arr, {"_obj": P.object_of_array(F.col("_arr"), F.col("line"))}).drop("_arr")
 
 
 def parse_pings(lines: DataFrame, fields=P.DECLARED_FIELDS, keep_line: bool = False) -> DataFrame:

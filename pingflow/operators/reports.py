@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pingflow.functions.pings import utc_date
 from pingflow.sources.tables import ATTRIBUTES
 
 
@@ -101,7 +102,7 @@ def future_rows(silver: DataFrame) -> DataFrame:
 
 def arrival_lag_by_day(valid: DataFrame) -> DataFrame:
     lag = seconds_between(F.col("_landed_at"), F.col("event_ts"))
-    return valid.select(F.to_date("_landed_at").alias("landing_date"), lag.alias("lag")).groupBy(
+    return valid.select(utc_date(F.col("_landed_at")).alias("landing_date"), lag.alias("lag")).groupBy(
         "landing_date"
     ).agg(
         F.count(F.lit(1)).alias("pings"),
@@ -116,7 +117,7 @@ def arrival_lag_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
     (``percentile_approx``), so a busy day never gathers its rows in one place."""
     lag = seconds_between(F.col("_landed_at"), F.col("event_ts"))
     q = F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy)
-    return valid.select(F.to_date("_landed_at").alias("landing_date"), lag.alias("lag")).groupBy(
+    return valid.select(utc_date(F.col("_landed_at")).alias("landing_date"), lag.alias("lag")).groupBy(
         "landing_date"
     ).agg(F.count(F.lit(1)).alias("pings"), q.alias("_q")).select(
         "landing_date", "pings",
@@ -126,7 +127,7 @@ def arrival_lag_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def active_trucks_approx(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct trucks per event day from a HyperLogLog++ sketch, with exact ping counts."""
-    return silver.groupBy(F.to_date("event_ts").alias("event_date")).agg(
+    return silver.groupBy(utc_date(F.col("event_ts")).alias("event_date")).agg(
         F.approx_count_distinct("truck_id", rsd).cast("double").alias("trucks"),
         F.count(F.lit(1)).alias("pings"),
     )

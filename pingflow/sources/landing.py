@@ -1,4 +1,4 @@
-"""Landed NDJSON files as a DataFrame of lines.
+"""Landed files of JSON lines as a DataFrame of lines, whatever their extension.
 
 A landed file is read whole (``wholetext``) and split on newlines, so every line keeps
 its 1-based line number within the file.  Files are small gateway batches, so one file
@@ -12,15 +12,16 @@ appeared in the landing folder) and ``line``.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LINE_COLUMNS = ("source_file", "line_no", "_landed_at", "line")
 
 
-def _strip_scheme(root: str) -> str:
-    root = root.rstrip("/")
-    return root[len("file:"):] if root.startswith("file:") else root
+#: The scheme and host of a file's address.
+AUTHORITY = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
 
 
 def relative_source(file_path: Column, landing_root: str) -> Column:
@@ -30,9 +31,8 @@ def relative_source(file_path: Column, landing_root: str) -> Column:
     decoding.  The result starts with '/', e.g. ``/landing/gw-03/batch-1.ndjson``.
     """
     decoded = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
-    root = _strip_scheme(landing_root)
-    start = F.instr(decoded, root) + F.lit(len(root))
-    return F.substring(decoded, start, 1 << 30)
+    root = re.sub(AUTHORITY, "", landing_root).rstrip("/")
+    return F.substring(F.regexp_replace(decoded, AUTHORITY, ""), len(root) + 1, 1 << 30)
 
 
 def split_lines(files: DataFrame, landing_root: str) -> DataFrame:
@@ -61,40 +61,29 @@ def _text_reader(reader, pattern: str):
 def read_landing_stream(
     spark: SparkSession,
     landing_root: str,
-    pattern: str = "*.ndjson",
+    pattern: str = "*",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """New landed files as a stream of lines; each file is read once, oldest first.
 
     The file source orders new files by modification time, which is the landing time,
-    so micro-batches follow landing order.  ``max_files_per_trigger`` caps a batch for
-    large backlogs.
+    so micro-batches follow landing order.  A file that appears long after its own time is
+    read all the same.  ``max_files_per_trigger`` caps a batch for large backlogs.
     """
-    reader = _text_reader(spark.readStream, pattern)
+    reader = _text_reader(spark.readStream, pattern).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     return split_lines(reader.load(landing_root), landing_root)
 
 
-def read_landing_batch(spark: SparkSession, landing_root: str, pattern: str = "*.ndjson") -> DataFrame:
+def read_landing_batch(spark: SparkSession, landing_root: str, pattern: str = "*") -> DataFrame:
     """All landed files as lines, in one batch."""
     return split_lines(_text_reader(spark.read, pattern).load(landing_root), landing_root)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a batch input that arrives in fewer partitions than the cluster has
-    cores (e.g. one large row group), so parsing runs on every core.  Inputs that are
-    already split finely are left alone: no shuffle is added at scale."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def lines_from_table(ping_lines: DataFrame) -> DataFrame:
     """A table of landed lines (source_file, line_no, landed_at, line) as a lines DataFrame."""
-    return spread(ping_lines).select(
+    return ping_lines.select(
         "source_file",
         F.col("line_no").cast("int").alias("line_no"),
         F.col("landed_at").alias("_landed_at"),

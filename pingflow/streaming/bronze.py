@@ -50,7 +50,7 @@ def ingest_bronze(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
-    pattern: str = "*.ndjson",
+    pattern: str = "*",
 ) -> StreamingQuery:
     """Start the bronze stream: each landed file once, in landing order."""
     lines = read_landing_stream(spark, landing_root, pattern, max_files_per_trigger)

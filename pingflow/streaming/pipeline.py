@@ -51,6 +51,10 @@ class PassResult:
             "dimension": read_snapshot(spark, lay.dimension, DIMENSION),
         }
 
+    def row_counts(self, spark: SparkSession) -> dict[str, int]:
+        """Rows of each table after the pass."""
+        return {name: table.count() for name, table in self.tables(spark).items()}
+
     def gold(self, spark: SparkSession) -> DataFrame:
         return read_snapshot(spark, self.layout.gold, GOLD)
 
@@ -81,11 +85,12 @@ def run_pass(
     stages: tuple[str, ...] = ("dimension", "bronze", "silver", "gold"),
     clock: Column | None = None,
     max_files_per_trigger: int | None = None,
+    pattern: str = "*",
     on_stage: StageHook | None = None,
     record_metrics: bool = True,
 ) -> PassResult:
     """Run one pass; ``generation`` names a fresh set of silver/gold checkpoints
-    (used to replay bronze after a lost checkpoint)."""
+    (used to replay bronze after a lost checkpoint), ``pattern`` the landed files to read."""
     lay = Layout(root)
     result = PassResult(lay)
     metrics = lay.metrics if record_metrics else None
@@ -96,7 +101,7 @@ def run_pass(
             upsert_exports(spark, register_df, lay.dimension, lay.exports_ledger, exported_before, clock)
         if "bronze" in stages:
             q = ingest_bronze(spark, landing_root, lay.bronze, lay.checkpoint("bronze"),
-                              max_files_per_trigger=max_files_per_trigger)
+                              max_files_per_trigger=max_files_per_trigger, pattern=pattern)
             result.progress["bronze"] = drain(q)
         if "silver" in stages:
             q = route_stream(spark, lay.bronze, lay.silver, lay.quarantine,

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pingflow.functions.pings import utc_date
 from pingflow.operators import merge, quality
 from pingflow.sources.tables import (
     BRONZE,
@@ -34,12 +35,12 @@ StageHook = Callable[[int, str], None]
 
 def silver_rows(classified: DataFrame, clock: Column | None = None) -> DataFrame:
     valid = quality.dedupe_first(quality.valid_rows(classified, clock))
-    return conform(valid.withColumn("event_date", F.to_date("event_ts")), SILVER, "silver")
+    return conform(valid.withColumn("event_date", utc_date(F.col("event_ts"))), SILVER, "silver")
 
 
 def quarantine_rows(classified: DataFrame, clock: Column | None = None) -> DataFrame:
     rejected = quality.dedupe_rejects(quality.rejected_rows(classified, clock))
-    return conform(rejected.withColumn("landing_date", F.to_date("_landed_at")), QUARANTINE, "quarantine")
+    return conform(rejected.withColumn("landing_date", utc_date(F.col("_landed_at"))), QUARANTINE, "quarantine")
 
 
 def insert_into_silver(spark: SparkSession, rows: DataFrame, silver_path: str) -> None:
@@ -53,7 +54,7 @@ def insert_into_silver(spark: SparkSession, rows: DataFrame, silver_path: str) -
     if not dates:
         return
     target = read_table(spark, silver_path, SILVER).filter(F.col("event_date").isin(dates))
-    new = merge.insert_new(target, rows, ["event_date", *quality.SILVER_KEYS])
+    new = merge.insert_new(target, rows, quality.SILVER_KEYS)
     append(new.select(*[f.name for f in SILVER.fields]), silver_path, partition_by=["event_date"])
 
 

@@ -45,3 +45,11 @@ def test_rescued_fields_keys(spark):
     out = as_dicts(parse.rescued_fields(lines_df(spark, lines)))
     assert [(r["line_no"], r["rescued_keys"]) for r in out] == [(1, ["heading", "speed"]), (3, [])]
     assert all(r["rescued"] is not None for r in out)
+
+
+def test_text_after_an_object_and_repeated_keys(spark):
+    # made-up lines: only the last three are single objects
+    lines = ['{"truck_id":"A"}]', '{"truck_id":"A"}] x', '{"truck_id":"A"},0', '{"truck_id":"A","truck_id":"B","x":1}', '{"truck_id":"C","o":{"k":1,"k":2}}', ' {"truck_id":"D"} ']
+    got = parse.parse_pings(lines_df(spark, lines)).orderBy("line_no").collect()
+    assert [r.truck_id for r in got] == [None, None, None, "B", "C", "D"]
+    assert ["_corrupt_record" in (r._rescued_data or "") for r in got] == [True] * 3 + [False] * 3

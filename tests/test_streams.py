@@ -124,3 +124,41 @@ def test_line_numbers_and_paths(spark, scratch):
     assert [(r.source_file, r.line_no, r.line) for r in rows][:3] == [
         ("/gw 0/a+b%.ndjson", 1, "x"), ("/gw 0/a+b%.ndjson", 2, ""), ("/gw 0/a+b%.ndjson", 3, "y")]
     assert rows[0]._landed_at == t(3, 1).replace(tzinfo=None)
+
+
+def test_any_extension_and_old_files_reach_bronze(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/lake"
+    land_file(landing, "/a/new.json", [ping(truck_id='"T1"')], t(20, 8))
+    first = run_pass(spark, landing, root, stages=("bronze",))
+    land_file(landing, "/a/old.ndjson", [ping(truck_id='"T2"')], t(5, 8))
+    run_pass(spark, landing, root, stages=("bronze",))
+    assert {r.source_file for r in read_table(spark, first.layout.bronze, BRONZE).collect()} == {"/a/new.json", "/a/old.ndjson"}
+    assert first.row_counts(spark)["bronze"] == 2
+
+
+def test_replay_in_another_time_zone_adds_nothing(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/lake"
+    land_file(landing, "/f1.ndjson", FILE1 + [ping(truck_id='"T5"', ts=ts(4, 2))], t(4, 3))
+    before = run_pass(spark, landing, root, register_df(spark)).row_counts(spark)
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        after = run_pass(spark, landing, root, generation="again").row_counts(spark)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert after == before
+
+
+def test_future_ping_does_not_shut_out_later_ones(spark, scratch):
+    from pingflow.operators import quality
+    from pingflow.sources.tables import read_table_stream
+    from pingflow.streaming.bronze import append_stream, drain
+    from pingflow.streaming.dedupe import watermark_dedupe
+
+    landing, root = f"{scratch}/landing", f"{scratch}/lake"
+    out = f"{scratch}/out"
+    for n, stamp in enumerate(['"2031-01-01T00:00:00Z"', ts(3, 9), ts(3, 9), ts(3, 8)]):
+        land_file(landing, f"/f{n}.ndjson", [ping(truck_id='"T1"', ts=stamp)], t(3, 10, n))
+        lay = run_pass(spark, landing, root, stages=("bronze",)).layout
+        valid = quality.valid_rows(quality.classify(read_table_stream(spark, lay.bronze, BRONZE)))
+        drain(append_stream(watermark_dedupe(valid), out, f"{scratch}/checkpoint"))
+    assert spark.read.parquet(out).count() == 3

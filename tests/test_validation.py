@@ -88,3 +88,14 @@ def test_valid_and_rejected_cover_every_ping(spark):
     # raw values stay untouched in the rejected branch
     nan_row = [r for r in rejected if r.reason == "latitude out of range"][0]
     assert nan_row.latitude == "NaN"
+
+
+def test_whole_text_must_be_a_time_or_number(spark):
+    from pyspark.sql import functions as F
+
+    from pingflow.functions import pings
+
+    texts = [("2026-03-03T10:00:00Z",), ("2026-03-03T10:00:00Z\n",), ("2026-03-03T10:00:00\n",), ("-Infinity",), ("+Infinity",)]
+    got = spark.createDataFrame(texts, "t string").select(pings.clean_instant(F.col("t")).alias("ts"), pings.clean_number(F.col("t")).alias("n")).collect()
+    assert [r.ts is not None for r in got] == [True, False, False, False, False]
+    assert [r.n for r in got] == [None, None, None, float("-inf"), None]
