@@ -69,15 +69,20 @@ def _probabilities(counts: dict[int, int], base: int, order: int) -> list[float]
     return lower
 
 
+def _copies(samples: DataFrame) -> Column:
+    return F.sum("copies" if "copies" in samples.columns else F.lit(1)).alias("n")
+
+
 def fit(samples: DataFrame, alphabet: str, order: int) -> Ratio:
     """A model from all rows of ``samples`` (text, positive boolean); null texts add nothing.
+    A column ``copies`` says how often each row counts, once if there is none.
 
     If there are no samples of one kind, every ratio is 0.
     """
-    codes = samples.where("text IS NOT NULL AND positive IS NOT NULL").select("positive", F.explode(ngram_codes(F.col("text"), alphabet, order)).alias("code"))
+    codes = samples.where("text IS NOT NULL AND positive IS NOT NULL").withColumn("code", F.explode(ngram_codes(F.col("text"), alphabet, order)))
     counts: dict[bool, dict[int, int]] = {True: {}, False: {}}
-    for r in codes.groupBy("positive", "code").count().collect():
-        counts[r.positive][r.code] = r["count"]
+    for r in codes.groupBy("positive", "code").agg(_copies(samples)).collect():
+        counts[r.positive][r.code] = r.n
     base = len(alphabet) + 1
     if not counts[True] or not counts[False]:
         return Ratio(alphabet, order, [0.0] * base**order)
@@ -89,8 +94,8 @@ def calibrated(model: Ratio, samples: DataFrame, least_precision_odds: float = 1
     """The model with the cut that errs least on ``samples``: the share of positives missed plus
     ``least_precision_odds`` times the share of others let through."""
     step = 0.05
-    bins = samples.where("positive IS NOT NULL").select("positive", F.floor(model.score(F.col("text")) / step).alias("bin")).where("bin IS NOT NULL").groupBy("positive", "bin").count().collect()
-    return model._replace(cut=_best_cut([(r.bin, r.positive, r["count"]) for r in bins], least_precision_odds) * step)
+    bins = samples.where("positive IS NOT NULL").withColumn("bin", F.floor(model.score(F.col("text")) / step)).where("bin IS NOT NULL").groupBy("positive", "bin").agg(_copies(samples)).collect()
+    return model._replace(cut=_best_cut([(r.bin, r.positive, r.n) for r in bins], least_precision_odds) * step)
 
 
 def _best_cut(bins: Iterable[tuple[int, bool, int]], odds: float) -> int:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +19,13 @@ from pingflow.llm import markov
 #: is dropped, but still uses up its characters.
 PATTERNS = (
     ("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    ("access", r"AKIA[A-Z0-9]+", 0, 16),
-    ("hex", r"[0-9a-f]+", 0, 32),
+    ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
+    ("hex", r"(?<![0-9a-f])[0-9a-f]{32,}", 0, 32),
 )
 #: A quicker test that every text with a kept match passes.
 HINTS = {"assign": r"(?i)password|passwd|secret|token|api_?key", "access": "AKIA[A-Z0-9]{12}", "hex": "[0-9a-f]{32}"}
-TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z_-]{11,}(?![A-Za-z0-9+/_=-])"
 RANDOM = "random"
 ALPHABET = string.ascii_letters + string.digits
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
@@ -58,11 +60,18 @@ def known_secrets(text: Column) -> Column:
 def fit(docs: DataFrame) -> markov.Ratio:
     """The model, from the values of known secrets and the long identifiers of all ``docs``."""
     text = F.coalesce("text", F.lit(""))
-    values = docs.select(F.explode(known_secrets(text)).alias("s")).select(F.col("s.value").alias("text"), F.lit(True).alias("positive"))
-    plain = docs.select(F.explode(F.regexp_extract_all(text, F.lit(r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z_-]{11,}(?![A-Za-z0-9+/_=-])"), F.lit(0))).alias("text"))
-    samples = values.union(plain.select("text", F.lit(False).alias("positive")))
-    # A random string is rare among identifiers: letting one of these through costs more.
-    return markov.calibrated(markov.fit(samples, ALPHABET, 2), samples, least_precision_odds=100.0)
+    sample = lambda value, positive: F.struct(value.alias("text"), F.lit(positive).alias("positive"))
+    found = F.concat(
+        F.transform(known_secrets(text), lambda s: sample(s["value"], True)),
+        F.transform(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(0)), lambda v: sample(v, False)),
+    )
+    # Identifiers repeat a lot: each different one is split into characters once.
+    samples = docs.select(F.inline(found)).groupBy("text", "positive").agg(F.count("*").alias("copies")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # A random string is rare among identifiers: letting one of these through costs more.
+        return markov.calibrated(markov.fit(samples, ALPHABET, 2), samples, least_precision_odds=100.0)
+    finally:
+        samples.unpersist()
 
 
 def scanned(docs: DataFrame, model: markov.Ratio | None = None) -> DataFrame:
