@@ -1,8 +1,8 @@
 """Batch plans over the raw inputs: landed lines, register exports, the position board.
 
 Each public function takes ``(spark, data_dir)`` where ``data_dir`` holds
-``ping_lines.parquet``, ``truck_register.parquet`` and ``position_board.parquet``, and
-returns a lazy DataFrame.  Silver, quarantine and gold computed here follow the same
+``ping_lines.parquet``, ``device_lines.parquet``, ``truck_register.parquet`` and
+``position_board.parquet``, and returns a lazy DataFrame.  Silver, quarantine and gold computed here follow the same
 rules as the incremental pipeline (``pingflow.streaming``), with every file at once:
 the first-landed ping of each key wins because landing order is explicit.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pingflow.functions.pings import YARD
-from pingflow.operators import merge, parse, positions, quality, register, reports
+from pingflow.operators import journeys, merge, parse, positions, quality, register, reports, sequences
 from pingflow.sources.landing import lines_from_table
 from pingflow.sources.tables import ATTRIBUTES, GOLD, conform
 
@@ -254,6 +254,34 @@ def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quarantine_by_file(quarantine_of(lines(spark, data_dir)))
 
 
+# ------------------------------------------------------------------- journey queries
+def yard_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each truck came to the depot yard, and when it was gone."""
+    return journeys.yard_visits(_silver(spark, data_dir))
+
+
+def driver_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings and distance per truck, day and the driver it had then."""
+    return journeys.driver_log(_silver(spark, data_dir), table(spark, data_dir, "truck_register"))
+
+
+# ----------------------------------------------------------- queries of numbered pings
+def _numbered(spark, d):
+    return sequences.numbered_pings(lines_from_table(table(spark, d, "device_lines")))
+
+
+def sequence_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid device pings, one per truck and device number."""
+    return sequences.dedupe_by_sequence(_numbered(spark, data_dir)).select(
+        "truck_id", "seq", "latitude", "longitude", "event_ts", "source_file", "line_no"
+    )
+
+
+def lost_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device pings that never arrived, as runs of missing numbers."""
+    return sequences.lost_pings(_numbered(spark, data_dir))
+
+
 # ------------------------------------------------------------- position board queries
 def board(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "position_board").select(*BOARD_COLUMNS)
