@@ -2,7 +2,7 @@
 
 Each public function takes ``(spark, data_dir)`` where ``data_dir`` holds
 ``ping_lines.parquet``, ``device_lines.parquet``, ``truck_register.parquet`` and
-``position_board.parquet``, and returns a lazy DataFrame.  Silver, quarantine and gold computed here follow the same
+``position_board.parquet``.  Jobs that write tables do so below the shared folder.  Silver, quarantine and gold computed here follow the same
 rules as the incremental pipeline (``pingflow.streaming``), with every file at once:
 the first-landed ping of each key wins because landing order is explicit.
 """
@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pingflow.functions.pings import YARD
 from pingflow.operators import journeys, merge, parse, positions, quality, register, reports, sequences
 from pingflow.sources.landing import lines_from_table
-from pingflow.sources.tables import ATTRIBUTES, GOLD, conform
+from pingflow.session import new_run_dir
+from pingflow.sources.tables import ATTRIBUTES, DIMENSION, GOLD, MIGRATIONS, append, read_snapshot, read_table, write_snapshot
+from pingflow.streaming.dimension import LEDGER, upsert_exports
 
 GOLD_COLUMNS = ("truck_id", "latitude", "longitude", "event_ts", *ATTRIBUTES, "in_geofence")
 SILVER_COLUMNS = ("truck_id", "latitude", "longitude", "event_ts", "source_file")
@@ -166,8 +169,12 @@ def _history(spark, d):
 
 
 def register_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension after applying every export in order, with ``changed_in``."""
-    return register.dimension_as_of_last(_history(spark, data_dir))
+    """The dimension table after upserting every export in order, with the export that last
+    changed each row (``changed_in``)."""
+    root, exports = new_run_dir(spark, "truck-details"), table(spark, data_dir, "truck_register")
+    upsert_exports(spark, exports, f"{root}/dimension", f"{root}/exports", stamp_export_time=True)
+    times = read_table(spark, f"{root}/exports", LEDGER).select(F.col("exported_at").alias("_updated_at"), F.col("snapshot_id").alias("changed_in"))
+    return read_snapshot(spark, f"{root}/dimension", DIMENSION).join(times, "_updated_at").select("truck_id", *ATTRIBUTES, "changed_in")
 
 
 def register_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,13 +304,26 @@ def geofence_migration(board_df: DataFrame) -> DataFrame:
     return merge.backfill_nulls(added, "in_geofence", YARD.contains(F.col("latitude"), F.col("longitude")))
 
 
-def board_geofence_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return geofence_migration(board(spark, data_dir))
+def migrate_board(spark: SparkSession, board_path: str, migrations_path: str) -> None:
+    """Give the board table its geofence flag, once: a new version, and an entry in the list
+    of migrations, which makes later calls do nothing."""
+    name = "position_board.in_geofence"
+    if read_table(spark, migrations_path, MIGRATIONS).where(F.col("name") == name).isEmpty():
+        write_snapshot(geofence_migration(read_snapshot(spark, board_path, GOLD)), board_path, GOLD, "board")
+        append(spark.range(1).select(F.lit(name).alias("name"), F.current_timestamp().alias("_applied_at")), migrations_path)
+
 
+def _migrated_board(spark: SparkSession, data_dir: str) -> str:
+    """Path of a copy of the board as a versioned table with the flag."""
+    root = new_run_dir(spark, "position-board")
+    write_snapshot(board(spark, data_dir), f"{root}/board", StructType(GOLD.fields[:-1]), "board")
+    migrate_board(spark, f"{root}/board", f"{root}/migrations")
+    return f"{root}/board"
 
-def declared_schema_write_rows(board_df: DataFrame) -> DataFrame:
-    """Rows as the declared gold table would store them (by name, declared types)."""
-    return conform(board_df, GOLD, "gold")
+
+def board_geofence_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The board table after its migration."""
+    return read_snapshot(spark, _migrated_board(spark, data_dir), GOLD)
 
 
 def upsert_newer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,5 +345,8 @@ def board_catch_up_rows(board_df: DataFrame, silver: DataFrame, dim: DataFrame,
 
 
 def board_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = board_catch_up_rows(board(spark, data_dir), _silver(spark, data_dir), _dim(spark, data_dir))
-    return out.select(*GOLD_COLUMNS)
+    """The board table after its migration and a new version caught up with silver."""
+    path = _migrated_board(spark, data_dir)
+    caught_up = board_catch_up_rows(read_snapshot(spark, path, GOLD), _silver(spark, data_dir), _dim(spark, data_dir))
+    write_snapshot(caught_up, path, GOLD, "board")
+    return read_snapshot(spark, path, GOLD).select(*GOLD_COLUMNS)

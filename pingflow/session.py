@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,11 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables and checkpoints below it so that a lost executor never
-    takes state with it.  Raises when the setting is missing.
+    takes state with it.  Where the setting is missing, a local session takes a scratch
+    folder and keeps to it; on a cluster that is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        d = spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 

@@ -60,6 +60,10 @@ GOLD = _schema(
     ("make", S, True), ("model", S, True), ("capacity_lbs", I, True), ("home_depot", S, True),
     ("region", S, True), ("driver", S, True), ("_updated_at", T, True), ("in_geofence", B, True),
 )
+#: Ledgers: changes made to tables, landed files taken back, quarantined lines that became valid.
+WITHDRAWN = _schema(("source_file", S, False), ("_withdrawn_at", T, True))
+MIGRATIONS = _schema(("name", S, False), ("_applied_at", T, True))
+REPAIRED = _schema(("source_file", S, False), ("line_no", I, False), ("_repaired_at", T, True))
 
 
 # --------------------------------------------------------------------------- file system
@@ -127,6 +131,16 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def without_listed(rows: DataFrame, ledger_path: str | None, schema: StructType) -> DataFrame:
+    """``rows`` less those that a ledger lists by ``source_file`` (and ``line_no``, if it has
+    one).  With no ledger, which is the usual case, ``rows`` themselves."""
+    if ledger_path is None or not path_exists(rows.sparkSession, ledger_path):
+        return rows
+    keys = [f.name for f in schema.fields if not f.nullable]
+    listed = read_table(rows.sparkSession, ledger_path, schema).select(*keys)
+    return rows.join(listed, keys, "left_anti").select(*rows.columns)
+
+
 def read_table_stream(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
     """Rows appended to an append-only table since the stream's checkpoint."""
     ensure_table(spark, path)
@@ -192,13 +206,6 @@ def write_snapshot(df: DataFrame, path: str, schema: StructType, table: str = "t
     return nxt
 
 
-def snapshot_versions(spark: SparkSession, path: str) -> list[int]:
-    """Committed versions, oldest first."""
-    return [
-        v for v in _versions(spark, path)
-        if path_exists(spark, f"{path}/{VERSION_PREFIX}{v:010d}/_SUCCESS")
-    ]
-
-
-def read_version(spark: SparkSession, path: str, schema: StructType, version: int) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{path}/{VERSION_PREFIX}{version:010d}")
+def remove_own_version(spark: SparkSession, path: str, version: int) -> None:
+    """Delete a version that this process wrote in the same run and has since replaced."""
+    remove_own(spark, f"{path}/{VERSION_PREFIX}{version:010d}")

@@ -62,9 +62,14 @@ def upsert_exports(
     ledger_path: str,
     exported_before=None,
     clock: Column | None = None,
+    stamp_export_time: bool = False,
 ) -> DataFrame:
     """Apply every export not yet in the ledger (optionally only those exported before
-    an instant), oldest first.  Returns the ledger rows written by this call."""
+    an instant), oldest first.  Returns the ledger rows written by this call.
+
+    Changed rows are stamped with ``clock``, the current time by default, or with the time of
+    the export that changed them.
+    """
     applied = read_table(spark, ledger_path, LEDGER).select("snapshot_id")
     exports = register_df.select("snapshot_id", "exported_at").distinct().join(
         applied, "snapshot_id", "left_anti"
@@ -76,7 +81,7 @@ def upsert_exports(
     written = []
     for e in pending:
         rows = register_df.filter(F.col("snapshot_id") == e["snapshot_id"])
-        counts = apply_export(spark, rows, dimension_path, clock)
+        counts = apply_export(spark, rows, dimension_path, F.lit(e["exported_at"]) if stamp_export_time else clock)
         entry = counts.select(
             F.lit(e["snapshot_id"]).cast("int").alias("snapshot_id"),
             F.lit(e["exported_at"]).cast("timestamp").alias("exported_at"),

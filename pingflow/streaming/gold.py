@@ -19,8 +19,11 @@ from pingflow.sources.tables import (
     DIMENSION,
     GOLD,
     SILVER,
+    WITHDRAWN,
     read_snapshot,
     read_table_stream,
+    remove_own_version,
+    without_listed,
     write_snapshot,
 )
 from pingflow.streaming.metrics import record_batch
@@ -63,14 +66,25 @@ def track_latest(
     trigger: dict | None = None,
     clock: Column | None = None,
     metrics_path: str | None = None,
+    withdrawn_path: str | None = None,
+    keep_versions: int = 100,
 ) -> StreamingQuery:
-    """Start the silver -> gold stream."""
+    """Start the silver -> gold stream.
+
+    Of the gold versions that it writes, the last ``keep_versions`` stay, so that a stream
+    running for months doesn't fill the storage; readers have that many batches to finish.
+    """
+    written: list[int] = []
     silver = read_table_stream(spark, silver_path, SILVER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if metrics_path:
             record_batch(batch.withColumnRenamed("event_ts", "_event"), "gold", batch_id, metrics_path)
-        update_gold(batch, gold_path, dimension_path, clock)
+        version = update_gold(without_listed(batch, withdrawn_path, WITHDRAWN), gold_path, dimension_path, clock)
+        if version is not None:
+            written.append(version)
+        while len(written) > keep_versions:
+            remove_own_version(spark, gold_path, written.pop(0))
 
     w = silver.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()

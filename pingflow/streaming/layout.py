@@ -37,6 +37,16 @@ class Layout:
         """Register exports already applied to the dimension, with their merge counts."""
         return self._p("tables", "truck_details_exports")
 
+    @property
+    def withdrawn(self) -> str:
+        """Landed files taken back (see ``streaming.corrections``)."""
+        return self._p("tables", "withdrawn_files")
+
+    @property
+    def repaired(self) -> str:
+        """Quarantined lines that a parsing fix made valid."""
+        return self._p("tables", "repaired_pings")
+
     @property
     def metrics(self) -> str:
         """Per-stream, per-batch progress rows (see ``streaming.metrics``)."""
@@ -47,4 +57,4 @@ class Layout:
 
     @property
     def lock(self) -> str:
-        return self._p("_run.lock")
+        return self._p("_locks")

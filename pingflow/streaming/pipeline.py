@@ -17,36 +17,35 @@ from pingflow.sources.tables import (
     DIMENSION,
     GOLD,
     QUARANTINE,
+    REPAIRED,
     SILVER,
-    _fs,
+    WITHDRAWN,
     ensure_table,
-    make_dirs,
     read_snapshot,
     read_table,
-    remove_own,
+    without_listed,
 )
 from pingflow.streaming.bronze import drain, ingest_bronze
 from pingflow.streaming.dimension import upsert_exports
 from pingflow.streaming.gold import track_latest
 from pingflow.streaming.layout import Layout
+from pingflow.streaming.lock import RootLock
 from pingflow.streaming.refine import StageHook, route_stream
 
 
-class PassInProgress(RuntimeError):
-    """Another pass holds the root's lock."""
-
-
 @dataclass
 class PassResult:
     layout: Layout
     progress: dict = field(default_factory=dict)
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The tables as they stand, without withdrawn files and repaired quarantine rows."""
         lay = self.layout
+        standing = lambda path, schema: without_listed(read_table(spark, path, schema), lay.withdrawn, WITHDRAWN)
         return {
-            "bronze": read_table(spark, lay.bronze, BRONZE),
-            "silver": read_table(spark, lay.silver, SILVER),
-            "quarantine": read_table(spark, lay.quarantine, QUARANTINE),
+            "bronze": standing(lay.bronze, BRONZE),
+            "silver": standing(lay.silver, SILVER),
+            "quarantine": without_listed(standing(lay.quarantine, QUARANTINE), lay.repaired, REPAIRED),
             "gold": read_snapshot(spark, lay.gold, GOLD),
             "dimension": read_snapshot(spark, lay.dimension, DIMENSION),
         }
@@ -59,22 +58,6 @@ class PassResult:
         return read_snapshot(spark, self.layout.gold, GOLD)
 
 
-class _Lock:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path
-
-    def __enter__(self):
-        fs, p = _fs(self.spark, self.path)
-        make_dirs(self.spark, self.path.rsplit("/", 1)[0])
-        if not fs.createNewFile(p):
-            raise PassInProgress(f"{self.path} exists: another pass is running (remove it if stale)")
-        return self
-
-    def __exit__(self, *exc):
-        remove_own(self.spark, self.path)
-        return False
-
-
 def run_pass(
     spark: SparkSession,
     landing_root: str,
@@ -96,7 +79,7 @@ def run_pass(
     metrics = lay.metrics if record_metrics else None
     for t in (lay.bronze, lay.silver, lay.quarantine):
         ensure_table(spark, t)
-    with _Lock(spark, lay.lock):
+    with RootLock(spark, lay.lock):
         if "dimension" in stages and register_df is not None:
             upsert_exports(spark, register_df, lay.dimension, lay.exports_ledger, exported_before, clock)
         if "bronze" in stages:
@@ -106,17 +89,18 @@ def run_pass(
         if "silver" in stages:
             q = route_stream(spark, lay.bronze, lay.silver, lay.quarantine,
                              lay.checkpoint("silver", generation), clock=clock, on_stage=on_stage,
-                             metrics_path=metrics)
+                             metrics_path=metrics, withdrawn_path=lay.withdrawn)
             result.progress["silver"] = drain(q)
         if "gold" in stages:
             q = track_latest(spark, lay.silver, lay.gold, lay.dimension,
-                             lay.checkpoint("gold", generation), clock=clock, metrics_path=metrics)
+                             lay.checkpoint("gold", generation), clock=clock, metrics_path=metrics,
+                             withdrawn_path=lay.withdrawn)
             result.progress["gold"] = drain(q)
     return result
 
 
 def rebuild(spark: SparkSession, bronze_path: str, dimension_path: str, new_root: str,
-            clock: Column | None = None) -> Layout:
+            clock: Column | None = None, withdrawn_path: str | None = None) -> Layout:
     """Recompute silver, quarantine and gold from the whole bronze history in one batch,
     into a fresh set of tables under ``new_root`` (e.g. after a rule change).
 
@@ -132,7 +116,7 @@ def rebuild(spark: SparkSession, bronze_path: str, dimension_path: str, new_root
     from pyspark import StorageLevel
 
     lay = Layout(new_root)
-    bronze = read_table(spark, bronze_path, BRONZE)
+    bronze = without_listed(read_table(spark, bronze_path, BRONZE), withdrawn_path, WITHDRAWN)
     classified = quality.classify(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         silver_rows(classified, clock).write.mode("errorifexists").partitionBy("event_date").parquet(lay.silver)

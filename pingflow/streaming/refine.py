@@ -22,11 +22,13 @@ from pingflow.sources.tables import (
     BRONZE,
     QUARANTINE,
     SILVER,
+    WITHDRAWN,
     append,
     conform,
     ensure_table,
     read_table,
     read_table_stream,
+    without_listed,
 )
 from pingflow.streaming.metrics import record_batch
 
@@ -43,8 +45,11 @@ def quarantine_rows(classified: DataFrame, clock: Column | None = None) -> DataF
     return conform(rejected.withColumn("landing_date", utc_date(F.col("_landed_at"))), QUARANTINE, "quarantine")
 
 
-def insert_into_silver(spark: SparkSession, rows: DataFrame, silver_path: str) -> None:
-    """Append rows whose (truck_id, event_ts) silver lacks.
+def insert_into_silver(
+    spark: SparkSession, rows: DataFrame, silver_path: str, standing: Callable[[DataFrame], DataFrame] = lambda silver: silver
+) -> None:
+    """Append rows whose (truck_id, event_ts) silver lacks; ``standing`` picks the rows of
+    silver that count.
 
     Silver is partitioned by event date and the key contains the event time, so only the
     partitions of the dates present in the batch can hold a match: the target is pruned
@@ -53,7 +58,7 @@ def insert_into_silver(spark: SparkSession, rows: DataFrame, silver_path: str) -
     dates = [r[0] for r in rows.select("event_date").distinct().collect()]
     if not dates:
         return
-    target = read_table(spark, silver_path, SILVER).filter(F.col("event_date").isin(dates))
+    target = standing(read_table(spark, silver_path, SILVER)).filter(F.col("event_date").isin(dates))
     new = merge.insert_new(target, rows, quality.SILVER_KEYS)
     append(new.select(*[f.name for f in SILVER.fields]), silver_path, partition_by=["event_date"])
 
@@ -81,12 +86,14 @@ def refine_batch(
     clock: Column | None = None,
     on_stage: StageHook | None = None,
     metrics_path: str | None = None,
+    withdrawn_path: str | None = None,
 ) -> None:
-    """One micro-batch of bronze rows into silver, then quarantine."""
+    """One micro-batch of bronze rows, less withdrawn files, into silver, then quarantine."""
     spark = batch.sparkSession
-    classified = quality.classify(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    standing = lambda rows: without_listed(rows, withdrawn_path, WITHDRAWN)
+    classified = quality.classify(standing(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        insert_into_silver(spark, silver_rows(classified, clock), silver_path)
+        insert_into_silver(spark, silver_rows(classified, clock), silver_path, standing)
         if on_stage:
             on_stage(batch_id, "silver")
         insert_into_quarantine(spark, quarantine_rows(classified, clock), quarantine_path)
@@ -108,6 +115,7 @@ def route_stream(
     clock: Column | None = None,
     on_stage: StageHook | None = None,
     metrics_path: str | None = None,
+    withdrawn_path: str | None = None,
 ) -> StreamingQuery:
     """Start the bronze -> silver + quarantine stream."""
     ensure_table(spark, silver_path)
@@ -115,7 +123,7 @@ def route_stream(
     bronze = read_table_stream(spark, bronze_path, BRONZE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refine_batch(batch, batch_id, silver_path, quarantine_path, clock, on_stage, metrics_path)
+        refine_batch(batch, batch_id, silver_path, quarantine_path, clock, on_stage, metrics_path, withdrawn_path)
 
     w = bronze.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()
