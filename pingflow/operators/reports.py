@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pingflow.functions.pings import utc_date
+from pingflow.operators.quality import QUARANTINE_KEYS
 from pingflow.sources.tables import ATTRIBUTES
 
 
@@ -194,6 +195,7 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     ).select("source_file", F.col("_first.source_file").alias("original_file"), "lines")
     a = lines.select("source_file", "line_no", "line").alias("a")
     o = lines.select(F.col("source_file").alias("original_file"), "line_no", F.col("line").alias("o_line"))
+    o = o.join(cands.select("original_file"), "original_file", "left_semi")  # before lines are shuffled
     matched = (
         cands.join(a, "source_file")
         .join(o, ["original_file", "line_no"])
@@ -237,13 +239,11 @@ def geofence_occupancy(gold: DataFrame) -> DataFrame:
     )
 
 
-def reject_reason_counts(rejected: DataFrame, quarantine: DataFrame) -> DataFrame:
-    r = rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rejected"))
-    q = quarantine.groupBy("reason").agg(F.count(F.lit(1)).alias("quarantined"))
-    zero = F.lit(0).cast("bigint")
-    return r.join(q, "reason", "full").select(
-        "reason", F.coalesce("rejected", zero).alias("rejected"), F.coalesce("quarantined", zero).alias("quarantined")
-    )
+def reject_reason_counts(rejected: DataFrame) -> DataFrame:
+    """Rejected pings per reason, and how many quarantine rows they make (one per payload and
+    file, which also settles the reason)."""
+    payloads = rejected.groupBy("reason", *QUARANTINE_KEYS).agg(F.count(F.lit(1)).alias("_copies"))
+    return payloads.groupBy("reason").agg(F.sum("_copies").alias("rejected"), F.count(F.lit(1)).alias("quarantined"))
 
 
 def quarantine_by_file(quarantine: DataFrame) -> DataFrame:

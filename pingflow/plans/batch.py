@@ -17,7 +17,7 @@ from pingflow.functions.pings import YARD
 from pingflow.operators import journeys, merge, parse, positions, quality, register, reports, sequences
 from pingflow.sources.landing import lines_from_table
 from pingflow.session import new_run_dir
-from pingflow.sources.tables import ATTRIBUTES, DIMENSION, GOLD, MIGRATIONS, append, read_snapshot, read_table, write_snapshot
+from pingflow.sources.tables import ATTRIBUTES, DIMENSION, GOLD, MIGRATIONS, append, read_snapshot, read_table, write_snapshot, written
 from pingflow.streaming.dimension import LEDGER, upsert_exports
 
 GOLD_COLUMNS = ("truck_id", "latitude", "longitude", "event_ts", *ATTRIBUTES, "in_geofence")
@@ -215,11 +215,13 @@ def geofence_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.late_rows(_silver(spark, data_dir)).withColumnRenamed("_landed_at", "landed_at")
+    silver = _silver(spark, data_dir).select("truck_id", "event_ts", *quality.LANDING_ORDER)
+    return reports.late_rows(written(silver, "silver")).withColumnRenamed("_landed_at", "landed_at")
 
 
 def future_pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.future_rows(_silver(spark, data_dir)).withColumnRenamed("_landed_at", "landed_at")
+    silver = _silver(spark, data_dir).select("truck_id", "event_ts", "_landed_at")
+    return reports.future_rows(written(silver, "silver")).withColumnRenamed("_landed_at", "landed_at")
 
 
 def arrival_lag_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +243,9 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validation_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     ln = lines(spark, data_dir)
-    return reports.validation_balance(ln, classified_of(ln), silver_of(ln), quarantine_of(ln))
+    pings = written(classified_of(ln), "classified")
+    silver = quality.dedupe_first(quality.valid_rows(pings))
+    return reports.validation_balance(ln, pings, silver, quality.dedupe_rejects(quality.rejected_rows(pings)))
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,8 +257,7 @@ def rescued_field_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ln = lines(spark, data_dir)
-    return reports.reject_reason_counts(quality.rejected_rows(classified_of(ln)), quarantine_of(ln))
+    return reports.reject_reason_counts(quality.rejected_rows(classified_of(lines(spark, data_dir))))
 
 
 def quarantine_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from pingflow.session import new_run_dir
+
 S, D, I, T, B = StringType(), DoubleType(), IntegerType(), TimestampType(), BooleanType()
 
 
@@ -117,6 +119,14 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back, for reports that use rows
+    several times and shouldn't parse the landed lines for each."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # -------------------------------------------------------------------- append-only tables
 def ensure_table(spark: SparkSession, path: str) -> None:
     """Create an append-only table directory if it is missing (empty table)."""
