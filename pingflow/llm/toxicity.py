@@ -31,6 +31,10 @@ READINGS = {
 SEPARATORS = "*.-_ "
 _LETTER = tb.byte_table(lambda b: b >= 128 or chr(b).isalpha())
 _DIGIT = tb.byte_table(lambda b: 48 <= b <= 57)
+#: Codes that also count at a word's end, where the others are mostly punctuation.
+_CLOSING = _DIGIT | tb.byte_table(lambda b: chr(b) in "$@+|")
+#: What may stand alone in a spaced word.
+_SPACED = _LETTER | tb.byte_table(lambda b: chr(b) in READINGS)
 _CODED = tb.byte_table(lambda b: b != 32 and chr(b) in "".join(READINGS) + SEPARATORS)
 _BLOB = _LETTER | _CODED
 #: Symbols of the language model: 0 between words, a to z, and five for bytes beyond ASCII.
@@ -93,7 +97,7 @@ def restore(text: str, model: np.ndarray) -> str:
         c, run = text[at], end - at
         options = [(c * k, REPEATED if run > k else 0.0) for k in {min(run, 2), 1}] if c.isalpha() else []
         options += [(r * k, DISGUISED + (REPEATED if run > k else 0.0)) for r in READINGS.get(c, "") for k in {min(run, 2), 1}]
-        if c in SEPARATORS or not options:
+        if c in SEPARATORS or not options or (c == "!" and end == len(text)):
             options.append(("", SEPARATED))
         after: dict[int, tuple[float, str]] = {}
         for context, (score, word) in best.items():
@@ -117,23 +121,31 @@ def disguised(chunk: tb.Chunk) -> list[tuple[int, str]]:
     plain = tb.Chunk(chunk.first, chunk.last, data, chunk.offsets)
     blobs = tb.words(plain, _BLOB, np.arange(256, dtype=np.uint8))
     letter, coded = _LETTER[data], _CODED[data]
-    # A coded character counts between letters or codes; at the end of a string only a digit does.
+    # Any coded character counts before a letter or digit; elsewhere only those that are no punctuation.
     ahead = np.zeros(len(data) + 1, bool)
     ahead[:-1] = coded
     ahead[:-2] &= (letter | _DIGIT[data])[1:]
-    inner = ahead[:-1] | (_DIGIT[data])
+    inner = ahead[:-1] | _CLOSING[data]
     thrice = np.zeros(len(data), bool)
     thrice[2:] = (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & letter[2:]
     marks = np.concatenate([[0], np.cumsum(inner | thrice)])
     letters = np.concatenate([[0], np.cumsum(letter)])
     which = np.flatnonzero((marks[blobs.end] > marks[blobs.start]) & (letters[blobs.end] > letters[blobs.start]))
     out = [(int(blobs.row[i]), data[blobs.start[i] : blobs.end[i]].tobytes().decode("utf-8", "ignore").strip("".join(SEPARATORS))) for i in which]
-    # Single letters with one space between them, three or more in a row.
-    single = np.flatnonzero((blobs.end - blobs.start == 1) & letter[blobs.start])
-    near = (np.diff(single) == 1) & (np.diff(blobs.start[single]) == 2) & (np.diff(blobs.row[single]) == 0)
-    for run in np.split(single, np.flatnonzero(~near) + 1):
-        if len(run) > 2:
-            out.append((int(blobs.row[run[0]]), data[blobs.start[run]].tobytes().decode()))
+    # Single characters with one space between them, three or more in a row.  A digit beside
+    # such a word may be a mere number, so letters in a row are read on their own, too.
+    alone = blobs.end - blobs.start == 1
+    found = set()
+    for kind in (_SPACED, _LETTER):
+        single = np.flatnonzero(alone & kind[data[blobs.start]])
+        near = (np.diff(single) == 1) & (np.diff(blobs.start[single]) == 2) & (np.diff(blobs.row[single]) == 0)
+        bounds = np.concatenate([[0], np.flatnonzero(~near) + 1, [len(single)]])
+        for k in np.flatnonzero(np.diff(bounds) > 2):
+            run = single[bounds[k] : bounds[k + 1]]
+            if letter[blobs.start[run]].any():
+                found.add((int(run[0]), int(run[-1])))
+    for first, last in sorted(found):
+        out.append((int(blobs.row[first]), data[blobs.start[first : last + 1]].tobytes().decode()))
     return out
 
 
