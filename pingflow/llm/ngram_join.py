@@ -227,10 +227,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
 
     rare = shared.where(F.col("tag") != HOT).groupBy("tag").agg(F.sort_array(F.collect_list(F.struct("documents", "token"))).alias("tokens"))
     n = F.col("n_shingles")
-    reach = n - F.ceil(n * percent / 100) + 1 - (F.col("calm") - F.size("tokens"))
+    # Without a rare shared shingle there is no list, and the size of null depends on the ANSI mode.
+    listed = F.coalesce(F.col("tokens.token"), F.array().cast("array<long>"))
+    reach = n - F.ceil(n * percent / 100) + 1 - (F.col("calm") - F.size(listed))
     prefixes = sets.join(rare, "tag", "left").select(
         "set_id", "first_id",
-        F.concat("hot", F.when(reach > 0, F.slice(F.transform("tokens", lambda x: x.token), 1, F.greatest(reach, F.lit(0)).cast("int"))).otherwise(F.array().cast("array<long>"))).alias("tokens"),
+        F.concat("hot", F.slice(listed, 1, F.greatest(reach, F.lit(0)).cast("int"))).alias("tokens"),
     )
     prefixes = staged(spark, prefixes.select("set_id", "first_id", F.explode("tokens").alias("token")), "prefixes")
     leaders = staged(spark, prefixes.groupBy("token").agg(F.min("set_id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n"), "leaders")
