@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from pingflow.llm.staging import sized, staged
 from pingflow.session import new_run_dir
 
 RECORD_END = "\r\n\r\n"
-#: Captures in a file at most.
-FILE_CAPTURES = 1000
+#: Captures in a file at most, and the bytes after which no further capture is added.
+FILE_CAPTURES, FILE_BYTES = 1000, 1 << 26
 
 
 def _record(kind: str, record_id: Column, headers: list[tuple[str, Column]], block: Column) -> Column:
@@ -39,12 +40,25 @@ def first_captures(spark: SparkSession, pages: DataFrame, least_bytes: int = 100
     return staged(spark, same.where("n > 1").drop("n"), "repeated-payloads")
 
 
-def write_archives(spark: SparkSession, pages: DataFrame, path: str, least_bytes: int = 1000) -> None:
+def _file_number(size: Column, file_bytes: int) -> Column:
+    """Numbers a task's rows so that those of one number have ``file_bytes`` and one row at most."""
+
+    def numbered(sizes: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        total = 0
+        for part in sizes:
+            sums = total + np.cumsum(part.to_numpy(zero_copy_only=False))
+            total = int(sums[-1]) if len(sums) else total
+            yield pa.array(sums // file_bytes, pa.int64())
+
+    return F.arrow_udf(numbered, "long").asNondeterministic()(size)
+
+
+def write_archives(spark: SparkSession, pages: DataFrame, path: str, least_bytes: int = 1000, file_bytes: int = FILE_BYTES) -> None:
     """Three records for each row of ``pages`` (page_id, url, html) under the new folder ``path``.
 
     Null html is an empty payload; a null url has no target header.  Of equal payloads of at
     least ``least_bytes`` bytes, the capture with the largest page_id holds the payload and
-    the others refer to it.
+    the others refer to it.  A file ends after ``file_bytes`` bytes, so large pages share it with few others.
     """
     held = pages.select("page_id", F.regexp_replace("url", r"[\r\n]+", " ").alias("url"), F.coalesce("html", F.lit("")).alias("payload")).withColumn("payload_digest", F.sha1(F.col("payload").cast("binary")))
     repeated = first_captures(spark, held, least_bytes)
@@ -63,8 +77,10 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, least_bytes
     path_of = F.coalesce(F.regexp_extract("url", r"^[^:/?#]*://[^/?#]*([^#]*)", 1), F.lit(""))
     request = _record("request", name("request", page), [target, link], F.concat(F.lit("GET "), path_of, F.lit(" HTTP/1.1\r\n\r\n")))
     metadata = _record("metadata", name("metadata", page), [target, link], F.concat(F.lit("payload-bytes: "), size.cast("string"), F.lit("\r\n")))
-    text = marked.select(F.explode(F.array(request, response, metadata)).alias("value"))
-    text.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", 3 * FILE_CAPTURES).text(path)
+    stored = F.when(F.col("refers_to").isNull(), size).otherwise(0) + 4 * F.coalesce(F.octet_length("url"), F.lit(0)) + 1024
+    numbered = marked.withColumn("file", _file_number(stored.cast("long"), file_bytes))
+    text = numbered.select("file", F.explode(F.array(request, response, metadata)).alias("value"))
+    text.write.partitionBy("file").option("lineSep", RECORD_END).option("maxRecordsPerFile", 3 * FILE_CAPTURES).text(path)
 
 
 RECORDS = "kind string, record_id string, concurrent_to string, refers_to string, target_uri string, payload_digest string, payload_bytes long, note string"

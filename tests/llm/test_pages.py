@@ -57,3 +57,12 @@ def test_archives_round_trip(spark, small):
         assert (r.record_type, r.refers_to) == (("revisit", f"urn:capture:response:{refers}") if refers is not None else ("response", None))
         assert r.request.note.startswith("GET ") and r.metadata.note == f"payload-bytes: {len(payload)}\r\n"
     assert warc.archived_pages(spark, pages.limit(0)).count() == 0
+
+
+def test_large_pages_are_spread_over_files(spark, scratch):
+    pages = spark.createDataFrame([(i, f"http://a/{i}", f"{i}" * 50_000) for i in range(1, 10)], "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(spark, pages, scratch, file_bytes=120_000)
+    sizes = [os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(scratch) for f in files if f.endswith(".txt")]
+    assert 3 < len(sizes) < 9 and max(sizes) < 120_000 + 52_000
+    got = warc.captures(spark, warc.read_records(spark, scratch)).collect()
+    assert sorted((r.record_id, r.payload_bytes) for r in got) == [(f"urn:capture:response:{i}", 50_000) for i in range(1, 10)]
