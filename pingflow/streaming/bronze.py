@@ -60,12 +60,16 @@ def ingest_bronze(
 def drain(query: StreamingQuery) -> list[dict]:
     """Wait for an ``availableNow`` query to process everything new and stop.
 
-    Returns its progress reports; the next run resumes from the checkpoint.
+    Returns all its progress reports; the next run resumes from the checkpoint.  Spark keeps
+    the last 100 only, so they are gathered while the query runs.
     """
-    query.awaitTermination()
+    reports, stopped = {}, False
+    while not stopped:
+        stopped = query.awaitTermination(1)
+        reports.update({(r["batchId"], r["timestamp"]): r for r in query.recentProgress})
     if query.exception() is not None:
         raise query.exception()
-    return list(query.recentProgress)
+    return list(reports.values())
 
 
 def consume_increment(

@@ -162,3 +162,23 @@ def test_future_ping_does_not_shut_out_later_ones(spark, scratch):
         valid = quality.valid_rows(quality.classify(read_table_stream(spark, lay.bronze, BRONZE)))
         drain(append_stream(watermark_dedupe(valid), out, f"{scratch}/checkpoint"))
     assert spark.read.parquet(out).count() == 3
+
+
+def test_drain_returns_reports_that_spark_has_dropped():
+    from pingflow.streaming.bronze import drain
+
+    class Query:
+        seen = 0
+
+        def awaitTermination(self, timeout=None):
+            self.seen = 250 if timeout is None else self.seen + 50
+            return self.seen == 250
+
+        def exception(self):
+            return None
+
+        @property
+        def recentProgress(self):
+            return [{"batchId": i, "timestamp": str(i)} for i in range(max(0, self.seen - 100), self.seen)]
+
+    assert [r["batchId"] for r in drain(Query())] == list(range(250))
