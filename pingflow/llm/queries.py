@@ -5,10 +5,14 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingflow.llm import decision_list, decontamination, ngram_join, packing, quality_crf, secret_scan, token_matrix, toxicity, url_filter, warc
+from pingflow.llm import decision_list, decontamination, ngram_join, packing, prefix_trie, quality_crf, secret_scan, token_matrix, toxicity, url_filter, warc
 
 URL_RULES = (
     ("allow", "com/"),
@@ -98,3 +102,33 @@ def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(places(known).cast("binary"), 256).alias("base_sha256"), places(F.col("secrets")).alias("spans"),
     )
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each node's lists, comma-joined; a node's lists follow each other in order."""
+    node, digest = None, hashlib.sha256()
+    finished = lambda: pa.record_batch({"node_id": [node], "ends_sha256": [digest.hexdigest()]})
+    for batch in batches:
+        for name, ids in zip(batch.column("node_id").to_pylist(), batch.column("ids").to_pylist()):
+            if name == node:
+                digest.update(b",")
+            elif node is not None:
+                yield finished()
+            if name != node:
+                node, digest = name, hashlib.sha256()
+            digest.update(ids.encode())
+    if node is not None:
+        yield finished()
+
+
+def shared_beginnings(spark: SparkSession, conversations: DataFrame) -> DataFrame:
+    """The trie of ``conversations`` (conv_id, turns), each node with a digest of the ids of the
+    conversations that end there."""
+    # Ids are joined block by block, so that a task never holds those of a conversation that many repeat.
+    ids = F.array_join(F.transform(F.array_sort(F.collect_list("conv_id")), lambda i: i.cast("string")), ",")
+    blocks = prefix_trie.last_nodes(conversations).groupBy("node_id", F.shiftright("conv_id", 12).alias("block")).agg(ids.alias("ids"))
+    digests = blocks.repartition("node_id").sortWithinPartitions("node_id", "block").select("node_id", "ids").mapInArrow(_digests, "node_id string, ends_sha256 string")
+    return prefix_trie.trie(spark, conversations).join(digests, "node_id", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
+    )
