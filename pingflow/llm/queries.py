@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingflow.llm import decision_list, decontamination, ngram_join, packing, prefix_trie, quality_crf, secret_scan, token_matrix, toxicity, url_filter, warc
+from pingflow.llm import decision_list, decontamination, filter_audit, ngram_join, packing, prefix_trie, quality_crf, secret_scan, token_matrix, toxicity, url_filter, warc
+from pingflow.llm.staging import staged
 
 URL_RULES = (
     ("allow", "com/"),
@@ -132,3 +133,9 @@ def shared_beginnings(spark: SparkSession, conversations: DataFrame) -> DataFram
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
         F.coalesce("ends_sha256", F.lit(hashlib.sha256().hexdigest())).alias("ends_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from the documents of each language, in every order."""
+    lists = filter_audit.failing_lists(spark, _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+    return filter_audit.audit(staged(spark, lists, "failing-lists"))
