@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingflow.llm import decision_list, decontamination, filter_audit, ngram_join, packing, prefix_trie, quality_crf, secret_scan, token_matrix, toxicity, url_filter, warc
+from pingflow.llm import decision_list, decontamination, filter_audit, minhash_groups, ngram_join, packing, prefix_trie, quality_crf, secret_scan, token_matrix, toxicity, url_filter, warc
 from pingflow.llm.staging import staged
 
 URL_RULES = (
@@ -76,6 +76,11 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return ngram_join.near_duplicates(spark, _read(spark, data_dir, "documents"))
 
 
+def sketched_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-identical documents of each document, and the one of each that stays."""
+    return minhash_groups.near_duplicates(spark, _read(spark, data_dir, "documents"))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items found."""
     found = decontamination.benchmark_hits(spark, _read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
