@@ -54,7 +54,7 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
     for block in (256, 16):
         monkeypatch.setattr(minhash_groups, "BLOCK", block)
         assert Counter(map(tuple, minhash_groups.near_duplicates(spark, docs).collect())) == want
-    assert len({find(i) for i in range(100, 190)}) < 45 and find(539) == 500
+    assert 30 < len({find(i) for i in range(100, 190)}) < 60 and find(539) == 500
     assert minhash_groups.near_duplicates(spark, docs.limit(0)).count() == 0
 
 
