@@ -123,6 +123,12 @@ def rescued_json(obj: Column, line: Column, declared=DECLARED_FIELDS) -> Column:
     )
 
 
+def rescued_number(rescued: Column, name: str) -> Column:
+    """An undeclared field, read from ``_rescued_data`` as coordinates are; NULL if it isn't a number."""
+    fields = F.when(F.contains(rescued, F.lit(name)), F.try_parse_json(rescued)).try_cast("map<string,variant>")
+    return clean_number(field_text(fields, name))
+
+
 def clean_id(raw: Column) -> Column:
     """Trim ASCII spaces only; tabs, no-break spaces and case are kept."""
     return F.trim(raw)

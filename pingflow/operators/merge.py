@@ -116,6 +116,14 @@ def upsert_newer(
     )
 
 
+def keep_stamps(old: DataFrame, new: DataFrame, keys: Sequence[str], stamp: str) -> DataFrame:
+    """``new`` with the old ``stamp`` (an audit time) of every row that is otherwise as it was."""
+    values = lambda df: F.struct(*[c for c in new.columns if c != stamp])
+    was = old.select(*keys, F.col(stamp).alias("_was"), values(old).alias("_old"))
+    same = F.col("_old").eqNullSafe(values(new))
+    return new.join(was, list(keys), "left").withColumn(stamp, F.when(same, F.col("_was")).otherwise(F.col(stamp))).select(*new.columns)
+
+
 def add_column(df: DataFrame, name: str, data_type: str) -> DataFrame:
     """Add a nullable column at the end; a no-op when the column already exists."""
     if name in df.columns:

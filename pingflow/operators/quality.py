@@ -7,7 +7,7 @@ same classified rows, so callers persist it once and reuse it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,8 +44,9 @@ def classify(pings: DataFrame) -> DataFrame:
     return tag_reject_reason(lenient_cast(pings))
 
 
-def valid_rows(classified: DataFrame, clock=None) -> DataFrame:
-    """Pings with no reason, typed, with lineage and ``_processed_at``."""
+def valid_rows(classified: DataFrame, clock=None, promoted: Mapping[str, str] = {}) -> DataFrame:
+    """Pings with no reason, typed, with lineage and ``_processed_at``; then a column for each
+    of the ``promoted`` undeclared fields (column: field)."""
     lineage = [c for c in ("source_file", "line_no", "_landed_at", "_ingested_at") if c in classified.columns]
     return classified.filter(F.col("reason").isNull()).select(
         F.col("id").alias("truck_id"),
@@ -54,6 +55,7 @@ def valid_rows(classified: DataFrame, clock=None) -> DataFrame:
         F.col("ts").alias("event_ts"),
         *lineage,
         (clock if clock is not None else F.current_timestamp()).alias("_processed_at"),
+        *(P.rescued_number(F.col("_rescued_data"), name).alias(column) for column, name in promoted.items()),
     )
 
 

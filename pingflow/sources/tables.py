@@ -3,7 +3,8 @@
 Stock Spark cannot update Parquet rows in place, so tables come in two kinds:
 
 * **append-only** tables (bronze, silver, quarantine) live in one directory and only
-  ever receive new files;
+  ever receive new files.  A table that is rewritten now and then (silver) also has a
+  compacted version beside it, which stands for all rows appended before it;
 * **snapshot** tables (gold, the truck dimension, the position board) are rewritten as a
   whole new version directory ``v0000000001`` ...; readers take the highest version
   that carries ``_SUCCESS``.  A writer never overwrites a path that a reader may be
@@ -12,7 +13,7 @@ Stock Spark cannot update Parquet rows in place, so tables come in two kinds:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +63,10 @@ GOLD = _schema(
     ("make", S, True), ("model", S, True), ("capacity_lbs", I, True), ("home_depot", S, True),
     ("region", S, True), ("driver", S, True), ("_updated_at", T, True), ("in_geofence", B, True),
 )
-#: Ledgers: changes made to tables, landed files taken back, quarantined lines that became valid.
+#: Ledgers: changes made to tables, undeclared ping fields that became columns, landed files taken back, quarantined lines that became valid.
 WITHDRAWN = _schema(("source_file", S, False), ("_withdrawn_at", T, True))
 MIGRATIONS = _schema(("name", S, False), ("_applied_at", T, True))
+PROMOTED = _schema(("column", S, False), ("field", S, True), ("_applied_at", T, True))
 REPAIRED = _schema(("source_file", S, False), ("line_no", I, False), ("_repaired_at", T, True))
 
 
@@ -134,11 +136,35 @@ def ensure_table(spark: SparkSession, path: str) -> None:
         make_dirs(spark, path)
 
 
+#: Partition of appended rows: the compacted version that they follow.
+AFTER = "after_version"
+
+
+def compacted_path(path: str) -> str:
+    return f"{path}_compacted"
+
+
+def with_columns(schema: StructType, columns: Iterable[str]) -> StructType:
+    """The schema with further nullable DOUBLE columns at its end."""
+    return StructType([*schema.fields, *(StructField(c, D, True) for c in columns)])
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Batch scan of an append-only table; a missing or empty table reads as no rows."""
+    """Batch scan of an append-only table; a missing or empty table reads as no rows.
+
+    Of a compacted table, the newest version and the rows appended after it: a new version
+    takes over from all that it holds at the moment it is complete.
+    """
     if not path_exists(spark, path):
         return empty(spark, schema)
-    return spark.read.schema(schema).parquet(path)
+    appended, names = spark.read.schema(schema).parquet(path), schema.names
+    version = current_version(spark, compacted_path(path))
+    if version is None:
+        return appended.select(*names)
+    whole = read_snapshot(spark, compacted_path(path), schema).select(*names)
+    if AFTER not in appended.columns:
+        return whole
+    return whole.union(appended.where(F.col(AFTER) >= version).select(*names))
 
 
 def without_listed(rows: DataFrame, ledger_path: str | None, schema: StructType) -> DataFrame:
@@ -152,12 +178,12 @@ def without_listed(rows: DataFrame, ledger_path: str | None, schema: StructType)
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: StructType, **options) -> DataFrame:
-    """Rows appended to an append-only table since the stream's checkpoint."""
+    """Rows appended to an append-only table since the stream's checkpoint; compaction adds none."""
     ensure_table(spark, path)
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(StructType([*schema.fields, StructField(AFTER, I, True)]))
     for k, v in options.items():
         reader = reader.option(k, str(v))
-    return reader.parquet(path)
+    return reader.parquet(path).select(*schema.names)
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -167,6 +193,17 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     writer.parquet(path)
 
 
+def append_by_day(df: DataFrame, path: str, day: str, after: bool = False) -> None:
+    """Append rows partitioned by ``day``: about one file for each, more for a day of many rows.
+    ``after`` marks them as newer than the table's compacted version."""
+    rows = df.hint("rebalance", day)
+    if after:
+        version = current_version(df.sparkSession, compacted_path(path)) or 0
+        append(rows.withColumn(AFTER, F.lit(version)), path, [AFTER, day])
+    else:
+        append(rows, path, [day])
+
+
 # ----------------------------------------------------------------------- snapshot tables
 VERSION_PREFIX = "v"
 
@@ -201,7 +238,7 @@ def read_snapshot(
     return df.drop(*drop) if drop else df
 
 
-def write_snapshot(df: DataFrame, path: str, schema: StructType, table: str = "table") -> int:
+def write_snapshot(df: DataFrame, path: str, schema: StructType, table: str = "table", partition_by: Sequence[str] = ()) -> int:
     """Write ``df`` as the table's next version and return its number.
 
     The number follows every version directory on disk, committed or not, so a retry
@@ -210,7 +247,7 @@ def write_snapshot(df: DataFrame, path: str, schema: StructType, table: str = "t
     """
     spark = df.sparkSession
     nxt = max(_versions(spark, path), default=0) + 1
-    conform(df, schema, table).write.mode("errorifexists").parquet(
+    conform(df, schema, table).write.mode("errorifexists").partitionBy(*partition_by).parquet(
         f"{path}/{VERSION_PREFIX}{nxt:010d}"
     )
     return nxt

@@ -9,6 +9,8 @@ writes no new version.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +25,18 @@ from pingflow.sources.tables import (
     read_snapshot,
     read_table_stream,
     remove_own_version,
+    with_columns,
     without_listed,
     write_snapshot,
 )
 from pingflow.streaming.metrics import record_batch
 
 
-def gold_candidates(silver_batch: DataFrame, dim: DataFrame, clock: Column | None = None) -> DataFrame:
-    latest = positions.latest_per_key(silver_batch.select("truck_id", "latitude", "longitude", "event_ts"))
+def gold_candidates(silver_batch: DataFrame, dim: DataFrame, clock: Column | None = None, promoted: Iterable[str] = ()) -> DataFrame:
+    latest = positions.latest_per_key(silver_batch.select("truck_id", "latitude", "longitude", "event_ts", *promoted))
     enriched = positions.flag_geofence(positions.enrich(latest, dim))
     stamped = enriched.withColumn("_updated_at", clock if clock is not None else F.current_timestamp())
-    return stamped.select(*[f.name for f in GOLD.fields])
+    return stamped.select(*GOLD.names, *promoted)
 
 
 def update_gold(
@@ -41,18 +44,20 @@ def update_gold(
     gold_path: str,
     dimension_path: str,
     clock: Column | None = None,
+    promoted: Iterable[str] = (),
 ) -> int | None:
     """Merge one batch of silver rows into gold; returns the new version or None."""
     spark = batch.sparkSession
     dim = read_snapshot(spark, dimension_path, DIMENSION, drop=("_updated_at",))
-    target = read_snapshot(spark, gold_path, GOLD)
-    merged = merge.upsert_newer(target, gold_candidates(batch, dim, clock)).persist(
+    schema = with_columns(GOLD, promoted)
+    target = read_snapshot(spark, gold_path, schema)
+    merged = merge.upsert_newer(target, gold_candidates(batch, dim, clock, promoted)).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
         if merged.filter(F.col(merge.ACTION) != "kept").limit(1).count() == 0:
             return None
-        return write_snapshot(merged.drop(merge.ACTION), gold_path, GOLD, "gold")
+        return write_snapshot(merged.drop(merge.ACTION), gold_path, schema, "gold")
     finally:
         merged.unpersist()
 
@@ -68,6 +73,7 @@ def track_latest(
     metrics_path: str | None = None,
     withdrawn_path: str | None = None,
     keep_versions: int = 100,
+    promoted: Iterable[str] = (),
 ) -> StreamingQuery:
     """Start the silver -> gold stream.
 
@@ -75,12 +81,12 @@ def track_latest(
     running for months doesn't fill the storage; readers have that many batches to finish.
     """
     written: list[int] = []
-    silver = read_table_stream(spark, silver_path, SILVER)
+    silver = read_table_stream(spark, silver_path, with_columns(SILVER, promoted))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if metrics_path:
             record_batch(batch.withColumnRenamed("event_ts", "_event"), "gold", batch_id, metrics_path)
-        version = update_gold(without_listed(batch, withdrawn_path, WITHDRAWN), gold_path, dimension_path, clock)
+        version = update_gold(without_listed(batch, withdrawn_path, WITHDRAWN), gold_path, dimension_path, clock, promoted)
         if version is not None:
             written.append(version)
         while len(written) > keep_versions:

@@ -47,6 +47,11 @@ class Layout:
         """Quarantined lines that a parsing fix made valid."""
         return self._p("tables", "repaired_pings")
 
+    @property
+    def promoted(self) -> str:
+        """Undeclared ping fields that became columns of silver and gold."""
+        return self._p("tables", "promoted_fields")
+
     @property
     def metrics(self) -> str:
         """Per-stream, per-batch progress rows (see ``streaming.metrics``)."""

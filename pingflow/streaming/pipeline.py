@@ -8,10 +8,16 @@ table.  Only one pass may run against a root at a time.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from pingflow.operators import quality
+from pingflow.operators.merge import keep_stamps
+from pingflow.operators.quality import SILVER_KEYS
+from pingflow.session import new_run_dir
 from pingflow.sources.tables import (
     BRONZE,
     DIMENSION,
@@ -20,38 +26,47 @@ from pingflow.sources.tables import (
     REPAIRED,
     SILVER,
     WITHDRAWN,
+    compacted_path,
     ensure_table,
     read_snapshot,
     read_table,
+    with_columns,
     without_listed,
+    write_snapshot,
+    written,
 )
 from pingflow.streaming.bronze import drain, ingest_bronze
+from pingflow.streaming.corrections import silver_of_history
 from pingflow.streaming.dimension import upsert_exports
-from pingflow.streaming.gold import track_latest
+from pingflow.streaming.gold import gold_candidates, track_latest
 from pingflow.streaming.layout import Layout
 from pingflow.streaming.lock import RootLock
-from pingflow.streaming.refine import StageHook, route_stream
+from pingflow.streaming.refine import StageHook, quarantine_rows, route_stream
+from pingflow.streaming.reshape import promoted_fields, write_silver
+
+log = logging.getLogger(__name__)
 
 
 @dataclass
 class PassResult:
     layout: Layout
     progress: dict = field(default_factory=dict)
+    counts: dict[str, int] = field(default_factory=dict)  # rows of each table at the end of the pass
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """The tables as they stand, without withdrawn files and repaired quarantine rows."""
-        lay = self.layout
+        lay, promoted = self.layout, promoted_fields(spark, self.layout)
         standing = lambda path, schema: without_listed(read_table(spark, path, schema), lay.withdrawn, WITHDRAWN)
         return {
             "bronze": standing(lay.bronze, BRONZE),
-            "silver": standing(lay.silver, SILVER),
+            "silver": standing(lay.silver, with_columns(SILVER, promoted)),
             "quarantine": without_listed(standing(lay.quarantine, QUARANTINE), lay.repaired, REPAIRED),
-            "gold": read_snapshot(spark, lay.gold, GOLD),
+            "gold": read_snapshot(spark, lay.gold, with_columns(GOLD, promoted)),
             "dimension": read_snapshot(spark, lay.dimension, DIMENSION),
         }
 
     def row_counts(self, spark: SparkSession) -> dict[str, int]:
-        """Rows of each table after the pass."""
+        """Rows of each table as it stands."""
         return {name: table.count() for name, table in self.tables(spark).items()}
 
     def gold(self, spark: SparkSession) -> DataFrame:
@@ -71,8 +86,10 @@ def run_pass(
     pattern: str = "*",
     on_stage: StageHook | None = None,
     record_metrics: bool = True,
+    count_rows: bool = True,
 ) -> PassResult:
-    """Run one pass; ``generation`` names a fresh set of silver/gold checkpoints
+    """Run one pass, and report each table's rows with the result and in the log (unless
+    ``count_rows`` is false); ``generation`` names a fresh set of silver/gold checkpoints
     (used to replay bronze after a lost checkpoint), ``pattern`` the landed files to read."""
     lay = Layout(root)
     result = PassResult(lay)
@@ -80,6 +97,7 @@ def run_pass(
     for t in (lay.bronze, lay.silver, lay.quarantine):
         ensure_table(spark, t)
     with RootLock(spark, lay.lock):
+        promoted = promoted_fields(spark, lay)
         if "dimension" in stages and register_df is not None:
             upsert_exports(spark, register_df, lay.dimension, lay.exports_ledger, exported_before, clock)
         if "bronze" in stages:
@@ -89,44 +107,60 @@ def run_pass(
         if "silver" in stages:
             q = route_stream(spark, lay.bronze, lay.silver, lay.quarantine,
                              lay.checkpoint("silver", generation), clock=clock, on_stage=on_stage,
-                             metrics_path=metrics, withdrawn_path=lay.withdrawn)
+                             metrics_path=metrics, withdrawn_path=lay.withdrawn, promoted=promoted)
             result.progress["silver"] = drain(q)
         if "gold" in stages:
             q = track_latest(spark, lay.silver, lay.gold, lay.dimension,
                              lay.checkpoint("gold", generation), clock=clock, metrics_path=metrics,
-                             withdrawn_path=lay.withdrawn)
+                             withdrawn_path=lay.withdrawn, promoted=promoted)
             result.progress["gold"] = drain(q)
+        if count_rows:
+            result.counts = result.row_counts(spark)
+            log.info("rows after the pass: %s", result.counts)
     return result
 
 
 def rebuild(spark: SparkSession, bronze_path: str, dimension_path: str, new_root: str,
-            clock: Column | None = None, withdrawn_path: str | None = None) -> Layout:
+            clock: Column | None = None, withdrawn_path: str | None = None, repaired_path: str | None = None,
+            promoted: Mapping[str, str] = {}) -> Layout:
     """Recompute silver, quarantine and gold from the whole bronze history in one batch,
     into a fresh set of tables under ``new_root`` (e.g. after a rule change).
 
     The existing tables are only read; callers switch readers to the new root once this
     returns.  Landing order is explicit in bronze, so the first-landed ping of each key
-    still wins when every file is processed together.
+    still wins when every file is processed together.  Corrections last if their ledgers are
+    given: withdrawn files stay out, and repaired pings in silver.
     """
-    from pingflow.operators import quality
-    from pingflow.plans.batch import gold_of
-    from pingflow.sources.tables import write_snapshot
-    from pingflow.streaming.refine import quarantine_rows, silver_rows
-    from pyspark.sql import functions as F
-    from pyspark import StorageLevel
-
     lay = Layout(new_root)
     bronze = without_listed(read_table(spark, bronze_path, BRONZE), withdrawn_path, WITHDRAWN)
-    classified = quality.classify(bronze).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver_rows(classified, clock).write.mode("errorifexists").partitionBy("event_date").parquet(lay.silver)
-        quarantine_rows(classified, clock).write.mode("errorifexists").partitionBy("landing_date").parquet(
-            lay.quarantine
-        )
-    finally:
-        classified.unpersist()
-    silver = read_table(spark, lay.silver, SILVER)
+    for path in (lay.silver, lay.quarantine):
+        ensure_table(spark, path)
+    write_silver(silver_of_history(bronze, repaired_path or lay.repaired, clock, promoted), lay.silver, promoted)
+    rejected = without_listed(quarantine_rows(quality.classify(bronze), clock), repaired_path, REPAIRED)
+    write_snapshot(rejected.hint("rebalance", "landing_date"), compacted_path(lay.quarantine), QUARANTINE, "quarantine", ["landing_date"])
     dim = read_snapshot(spark, dimension_path, DIMENSION, drop=("_updated_at",))
-    gold = gold_of(silver, dim).withColumn("_updated_at", clock if clock is not None else F.current_timestamp())
-    write_snapshot(gold, lay.gold, GOLD, "gold")
+    gold = gold_candidates(read_table(spark, lay.silver, with_columns(SILVER, promoted)), dim, clock, promoted)
+    write_snapshot(gold, lay.gold, with_columns(GOLD, promoted), "gold")
     return lay
+
+
+def rebuild_in_place(spark: SparkSession, root: str, clock: Column | None = None) -> None:
+    """Rebuild silver, quarantine and gold of a pipeline from its history, corrections included.
+
+    The new tables are complete before the first of them takes over, as the next version of the
+    old one.  Audit times of rows that come out as they were stay.
+    """
+    lay = Layout(root)
+    with RootLock(spark, lay.lock):
+        promoted = promoted_fields(spark, lay)
+        new = rebuild(spark, lay.bronze, lay.dimension, new_run_dir(spark, "rebuild"), clock, lay.withdrawn, lay.repaired, promoted)
+        tables = PassResult(lay).tables(spark)
+        fresh = {
+            "silver": (read_table(spark, new.silver, with_columns(SILVER, promoted)), SILVER_KEYS, "_processed_at"),
+            "quarantine": (read_table(spark, new.quarantine, QUARANTINE), ("source_file", "line_no"), "_quarantined_at"),
+            "gold": (read_snapshot(spark, new.gold, with_columns(GOLD, promoted)), ("truck_id",), "_updated_at"),
+        }
+        kept = {name: written(keep_stamps(tables[name], *table), f"rebuilt-{name}") for name, table in fresh.items()}
+        write_silver(kept["silver"], lay.silver, promoted)
+        write_snapshot(kept["quarantine"], compacted_path(lay.quarantine), QUARANTINE, "quarantine", ["landing_date"])
+        write_snapshot(kept["gold"], lay.gold, with_columns(GOLD, promoted), "gold")

@@ -9,7 +9,8 @@ the two writes -- adds exactly the missing rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,11 +24,12 @@ from pingflow.sources.tables import (
     QUARANTINE,
     SILVER,
     WITHDRAWN,
-    append,
+    append_by_day,
     conform,
     ensure_table,
     read_table,
     read_table_stream,
+    with_columns,
     without_listed,
 )
 from pingflow.streaming.metrics import record_batch
@@ -35,9 +37,9 @@ from pingflow.streaming.metrics import record_batch
 StageHook = Callable[[int, str], None]
 
 
-def silver_rows(classified: DataFrame, clock: Column | None = None) -> DataFrame:
-    valid = quality.dedupe_first(quality.valid_rows(classified, clock))
-    return conform(valid.withColumn("event_date", utc_date(F.col("event_ts"))), SILVER, "silver")
+def silver_rows(classified: DataFrame, clock: Column | None = None, promoted: Mapping[str, str] = {}) -> DataFrame:
+    valid = quality.dedupe_first(quality.valid_rows(classified, clock, promoted))
+    return conform(valid.withColumn("event_date", utc_date(F.col("event_ts"))), with_columns(SILVER, promoted), "silver")
 
 
 def quarantine_rows(classified: DataFrame, clock: Column | None = None) -> DataFrame:
@@ -46,36 +48,33 @@ def quarantine_rows(classified: DataFrame, clock: Column | None = None) -> DataF
 
 
 def insert_into_silver(
-    spark: SparkSession, rows: DataFrame, silver_path: str, standing: Callable[[DataFrame], DataFrame] = lambda silver: silver
+    spark: SparkSession, rows: DataFrame, dates: Sequence[date], silver_path: str, standing: Callable[[DataFrame], DataFrame] = lambda silver: silver
 ) -> None:
     """Append rows whose (truck_id, event_ts) silver lacks; ``standing`` picks the rows of
     silver that count.
 
     Silver is partitioned by event date and the key contains the event time, so only the
-    partitions of the dates present in the batch can hold a match: the target is pruned
-    to them.  The date list is one value per calendar day in the batch.
+    partitions of the rows' event ``dates`` can hold a match: the target is pruned to them.
     """
-    dates = [r[0] for r in rows.select("event_date").distinct().collect()]
     if not dates:
         return
     target = standing(read_table(spark, silver_path, SILVER)).filter(F.col("event_date").isin(dates))
     new = merge.insert_new(target, rows, quality.SILVER_KEYS)
-    append(new.select(*[f.name for f in SILVER.fields]), silver_path, partition_by=["event_date"])
+    append_by_day(new.select(*rows.columns), silver_path, "event_date", after=True)
 
 
-def insert_into_quarantine(spark: SparkSession, rows: DataFrame, quarantine_path: str) -> None:
+def insert_into_quarantine(spark: SparkSession, rows: DataFrame, dates: Sequence[date], quarantine_path: str) -> None:
     """Append rejected rows quarantine lacks, NULL matching NULL.
 
     Quarantine is partitioned by landing date.  The source file is part of the key and
-    all rows of a file share its landing date, so only the partitions of the batch's
-    landing dates can hold a match.
+    all rows of a file share its landing date, so only the partitions of the rows' landing
+    ``dates`` can hold a match.
     """
-    dates = [r[0] for r in rows.select("landing_date").distinct().collect()]
     if not dates:
         return
     target = read_table(spark, quarantine_path, QUARANTINE).filter(F.col("landing_date").isin(dates))
     new = merge.insert_new_null_safe(target, rows, quality.QUARANTINE_KEYS)
-    append(new.select(*[f.name for f in QUARANTINE.fields]), quarantine_path, partition_by=["landing_date"])
+    append_by_day(new.select(*rows.columns), quarantine_path, "landing_date")
 
 
 def refine_batch(
@@ -87,16 +86,22 @@ def refine_batch(
     on_stage: StageHook | None = None,
     metrics_path: str | None = None,
     withdrawn_path: str | None = None,
+    promoted: Mapping[str, str] = {},
 ) -> None:
     """One micro-batch of bronze rows, less withdrawn files, into silver, then quarantine."""
     spark = batch.sparkSession
     standing = lambda rows: without_listed(rows, withdrawn_path, WITHDRAWN)
     classified = quality.classify(standing(batch)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        insert_into_silver(spark, silver_rows(classified, clock), silver_path, standing)
+        # one value per calendar day: when valid pings happened, and when rejected ones landed
+        valid = F.col("reason").isNull()
+        days = classified.agg(
+            F.collect_set(F.when(valid, utc_date(F.col("ts")))).alias("valid"), F.collect_set(F.when(~valid, utc_date(F.col("_landed_at")))).alias("rejected")
+        ).first()
+        insert_into_silver(spark, silver_rows(classified, clock, promoted), days["valid"], silver_path, standing)
         if on_stage:
             on_stage(batch_id, "silver")
-        insert_into_quarantine(spark, quarantine_rows(classified, clock), quarantine_path)
+        insert_into_quarantine(spark, quarantine_rows(classified, clock), days["rejected"], quarantine_path)
         if on_stage:
             on_stage(batch_id, "quarantine")
         if metrics_path:
@@ -116,6 +121,7 @@ def route_stream(
     on_stage: StageHook | None = None,
     metrics_path: str | None = None,
     withdrawn_path: str | None = None,
+    promoted: Mapping[str, str] = {},
 ) -> StreamingQuery:
     """Start the bronze -> silver + quarantine stream."""
     ensure_table(spark, silver_path)
@@ -123,7 +129,7 @@ def route_stream(
     bronze = read_table_stream(spark, bronze_path, BRONZE)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        refine_batch(batch, batch_id, silver_path, quarantine_path, clock, on_stage, metrics_path, withdrawn_path)
+        refine_batch(batch, batch_id, silver_path, quarantine_path, clock, on_stage, metrics_path, withdrawn_path, promoted)
 
     w = bronze.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return w.trigger(**(trigger or {"availableNow": True})).start()

@@ -8,7 +8,7 @@ import pytest
 from pingflow.sources.tables import BRONZE, read_table
 from pingflow.streaming.corrections import repair_quarantine, withdraw_files
 from pingflow.streaming.lock import PassInProgress, RootLock
-from pingflow.streaming.pipeline import run_pass
+from pingflow.streaming.pipeline import rebuild_in_place, run_pass
 from tests.helpers import ping
 from tests.test_streams import land_file, register_df, t, ts
 
@@ -90,3 +90,21 @@ def test_lock_outlives_a_killed_job_only_until_stale(spark, scratch):
     os.utime(left, (time.time() - 3600,) * 2)
     with RootLock(spark, folder) as lock:
         assert lock.path.endswith("2")
+
+
+def test_repaired_pings_outlast_withdrawal_and_rebuild(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/lake"
+    comma = ping(truck_id='"T1"', ts=ts(3, 10), lat='"7,5"')
+    land_file(landing, "/a.json", [comma, ping(truck_id='"T2"', lat='"8,5"'), ping(truck_id="null")], t(3, 13))
+    land_file(landing, "/b.json", [ping(truck_id='"T1"', ts=ts(3, 10), lat="1.0"), ping(truck_id='"T3"', lat='"9,5"')], t(3, 14))
+    result = run_pass(spark, landing, root, register_df(spark))
+    repair_quarantine(spark, root)
+    positions = lambda: {(r.truck_id, r.latitude) for r in result.tables(spark)["silver"].collect()}
+    assert positions() == {("T1", 1.0), ("T2", 8.5), ("T3", 9.5)}
+    withdraw_files(spark, root, spark.createDataFrame([("/b.json",)], "source_file string"))
+    assert positions() == {("T1", 7.5), ("T2", 8.5)}  # the repaired ping takes the key that came free
+    before = state(spark, result)
+    rebuild_in_place(spark, root)
+    assert state(spark, result) == before
+    again = run_pass(spark, landing, root, register_df(spark), generation="-2", stages=("bronze", "silver", "gold"))
+    assert state(spark, result) == before and again.counts == {"bronze": 3, "silver": 2, "quarantine": 1, "gold": 2, "dimension": 2}
