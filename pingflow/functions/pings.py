@@ -123,10 +123,15 @@ def rescued_json(obj: Column, line: Column, declared=DECLARED_FIELDS) -> Column:
     )
 
 
-def rescued_number(rescued: Column, name: str) -> Column:
-    """An undeclared field, read from ``_rescued_data`` as coordinates are; NULL if it isn't a number."""
+def rescued_field(rescued: Column, name: str) -> Column:
+    """An undeclared field of ``_rescued_data`` as text (see ``field_text``)."""
     fields = F.when(F.contains(rescued, F.lit(name)), F.try_parse_json(rescued)).try_cast("map<string,variant>")
-    return clean_number(field_text(fields, name))
+    return field_text(fields, name)
+
+
+def rescued_number(rescued: Column, name: str) -> Column:
+    """An undeclared field, read as coordinates are; NULL if it isn't a number."""
+    return clean_number(rescued_field(rescued, name))
 
 
 def clean_id(raw: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pingflow.functions import pings as P
@@ -44,9 +44,8 @@ def classify(pings: DataFrame) -> DataFrame:
     return tag_reject_reason(lenient_cast(pings))
 
 
-def valid_rows(classified: DataFrame, clock=None, promoted: Mapping[str, str] = {}) -> DataFrame:
-    """Pings with no reason, typed, with lineage and ``_processed_at``; then a column for each
-    of the ``promoted`` undeclared fields (column: field)."""
+def valid_rows(classified: DataFrame, clock=None, fields: Mapping[str, Column] = {}) -> DataFrame:
+    """Pings with no reason, typed, with lineage and ``_processed_at``; then further ``fields``."""
     lineage = [c for c in ("source_file", "line_no", "_landed_at", "_ingested_at") if c in classified.columns]
     return classified.filter(F.col("reason").isNull()).select(
         F.col("id").alias("truck_id"),
@@ -55,7 +54,7 @@ def valid_rows(classified: DataFrame, clock=None, promoted: Mapping[str, str] =
         F.col("ts").alias("event_ts"),
         *lineage,
         (clock if clock is not None else F.current_timestamp()).alias("_processed_at"),
-        *(P.rescued_number(F.col("_rescued_data"), name).alias(column) for column, name in promoted.items()),
+        *(value.alias(name) for name, value in fields.items()),
     )
 
 

@@ -299,3 +299,18 @@ def table_diff(before: DataFrame, after: DataFrame, keys: Sequence[str] = ()) ->
                        & ~F.col("_b").eqNullSafe(F.col("_a")), 1)).alias("rows_changed"),
         F.count(F.when(F.col("_a").isNull(), 1)).alias("rows_removed"),
     )
+
+
+def fault_log(silver: DataFrame) -> DataFrame:
+    """Fault codes in the ``diag`` object (as text) that a silver row's ping carried.
+
+    ``codes`` is its array of codes, of which strings count, and ``fw`` the firmware, if a string.
+    One row per truck and code: in how many pings, from when to when, and the firmware in the last.
+    """
+    diag = F.try_parse_json("diag").try_cast("map<string,variant>")
+    text = lambda v: F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
+    codes = F.array_distinct(F.array_compact(F.transform(diag["codes"].try_cast("array<variant>"), text)))
+    reported = silver.where("diag IS NOT NULL").select("truck_id", "event_ts", text(diag["fw"]).alias("fw"), F.explode(codes).alias("code"))
+    return reported.groupBy("truck_id", "code").agg(
+        F.count("*").alias("reports"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"), F.max_by("fw", "event_ts").alias("fw")
+    )

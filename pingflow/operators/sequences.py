@@ -26,13 +26,13 @@ def numbered_pings(lines: DataFrame) -> DataFrame:
 def dedupe_by_sequence(numbered: DataFrame) -> DataFrame:
     """The first valid ping in landing order of each truck and number.
 
-    A ping sent again keeps its number, even with another time or position.  Pings without a
-    number are told apart by truck and event time.
+    A ping sent again keeps its number, even with another time or position.  A ping without a
+    number can't be known as a repeat, so each stays.
     """
     classified = quality.classify(numbered).filter(F.col("reason").isNull())
     valid = classified.select(
         F.col("id").alias("truck_id"), "seq", F.col("ts").alias("event_ts"), F.col("lat").alias("latitude"),
-        F.col("lon").alias("longitude"), *quality.LANDING_ORDER, F.when(F.col("seq").isNull(), F.col("ts")).alias("_unnumbered"),
+        F.col("lon").alias("longitude"), *quality.LANDING_ORDER, F.when(F.col("seq").isNull(), F.struct("source_file", "line_no")).alias("_unnumbered"),
     )
     return quality.dedupe_first(valid, ("truck_id", "seq", "_unnumbered")).drop("_unnumbered")
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pingflow.functions import pings as P
 from pingflow.functions.pings import YARD
-from pingflow.operators import journeys, merge, parse, positions, quality, register, reports, sequences
+from pingflow.operators import journeys, merge, parse, positions, quality, register, reports, sequences, tracks
 from pingflow.sources.landing import lines_from_table
 from pingflow.session import new_run_dir
 from pingflow.sources.tables import ATTRIBUTES, DIMENSION, GOLD, MIGRATIONS, append, read_snapshot, read_table, write_snapshot, written
@@ -275,6 +276,29 @@ def driver_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.driver_log(_silver(spark, data_dir), table(spark, data_dir, "truck_register"))
 
 
+def feed_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device ping beside where the truck's gateway last placed the truck."""
+    device = silver_of(lines_from_table(table(spark, data_dir, "device_lines")))
+    return tracks.feed_cross_check(device, _silver(spark, data_dir))
+
+
+def truck_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trucks that came within 200 m of each other, ten minutes apart at most."""
+    positions_ = _silver(spark, data_dir).select("truck_id", "event_ts", "latitude", "longitude")
+    return tracks.encounters(written(positions_, "silver"))
+
+
+def track_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily tracks for an overview map, accurate to 2 km."""
+    return tracks.track_outlines(_silver(spark, data_dir))
+
+
+def fault_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fault codes that trucks report: how often, since when, and with which firmware."""
+    valid = quality.valid_rows(classified_of(lines(spark, data_dir)), fields={"diag": P.rescued_field(F.col("_rescued_data"), "diag")})
+    return reports.fault_log(quality.dedupe_first(valid))
+
+
 # ----------------------------------------------------------- queries of numbered pings
 def _numbered(spark, d):
     return sequences.numbered_pings(lines_from_table(table(spark, d, "device_lines")))
@@ -283,7 +307,7 @@ def _numbered(spark, d):
 def sequence_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid device pings, one per truck and device number."""
     return sequences.dedupe_by_sequence(_numbered(spark, data_dir)).select(
-        "truck_id", "seq", "latitude", "longitude", "event_ts", "source_file", "line_no"
+        "source_file", F.col("line_no").cast("bigint").alias("line_no"), "truck_id", "seq", "latitude", "longitude", "event_ts"
     )
 
 

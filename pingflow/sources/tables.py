@@ -33,41 +33,41 @@ from pingflow.session import new_run_dir
 S, D, I, T, B = StringType(), DoubleType(), IntegerType(), TimestampType(), BooleanType()
 
 
-def _schema(*fields: tuple) -> StructType:
+def table_schema(*fields: tuple) -> StructType:
     return StructType([StructField(n, t, nullable) for n, t, nullable in fields])
 
 
 ATTRIBUTES = ("make", "model", "capacity_lbs", "home_depot", "region", "driver")
 
-BRONZE = _schema(
+BRONZE = table_schema(
     ("source_file", S, True), ("line_no", I, True),
     ("truck_id", S, True), ("latitude", S, True), ("longitude", S, True), ("event_ts", S, True),
     ("_rescued_data", S, True), ("_landed_at", T, True), ("_ingested_at", T, True),
 )
-SILVER = _schema(
+SILVER = table_schema(
     ("truck_id", S, False), ("latitude", D, False), ("longitude", D, False), ("event_ts", T, False),
     ("source_file", S, True), ("line_no", I, True), ("_landed_at", T, True),
     ("_ingested_at", T, True), ("_processed_at", T, True), ("event_date", DateType(), True),
 )
-QUARANTINE = _schema(
+QUARANTINE = table_schema(
     ("truck_id", S, True), ("latitude", S, True), ("longitude", S, True), ("event_ts", S, True),
     ("reason", S, True), ("source_file", S, True), ("line_no", I, True), ("_landed_at", T, True),
     ("_ingested_at", T, True), ("_quarantined_at", T, True), ("landing_date", DateType(), True),
 )
-DIMENSION = _schema(
+DIMENSION = table_schema(
     ("truck_id", S, False), ("make", S, True), ("model", S, True), ("capacity_lbs", I, True),
     ("home_depot", S, True), ("region", S, True), ("driver", S, True), ("_updated_at", T, True),
 )
-GOLD = _schema(
+GOLD = table_schema(
     ("truck_id", S, False), ("latitude", D, True), ("longitude", D, True), ("event_ts", T, True),
     ("make", S, True), ("model", S, True), ("capacity_lbs", I, True), ("home_depot", S, True),
     ("region", S, True), ("driver", S, True), ("_updated_at", T, True), ("in_geofence", B, True),
 )
 #: Ledgers: changes made to tables, undeclared ping fields that became columns, landed files taken back, quarantined lines that became valid.
-WITHDRAWN = _schema(("source_file", S, False), ("_withdrawn_at", T, True))
-MIGRATIONS = _schema(("name", S, False), ("_applied_at", T, True))
-PROMOTED = _schema(("column", S, False), ("field", S, True), ("_applied_at", T, True))
-REPAIRED = _schema(("source_file", S, False), ("line_no", I, False), ("_repaired_at", T, True))
+WITHDRAWN = table_schema(("source_file", S, False), ("_withdrawn_at", T, True))
+MIGRATIONS = table_schema(("name", S, False), ("_applied_at", T, True))
+PROMOTED = table_schema(("column", S, False), ("field", S, True), ("_applied_at", T, True))
+REPAIRED = table_schema(("source_file", S, False), ("line_no", I, False), ("_repaired_at", T, True))
 
 
 # --------------------------------------------------------------------------- file system

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pingflow.operators.parse import parse_pings, stamp_lineage
@@ -54,7 +55,8 @@ def ingest_bronze(
 ) -> StreamingQuery:
     """Start the bronze stream: each landed file once, in landing order."""
     lines = read_landing_stream(spark, landing_root, pattern, max_files_per_trigger)
-    return append_stream(bronze_rows(lines), bronze_path, checkpoint, trigger, name=None)
+    counted = bronze_rows(lines).observe("bronze", F.count("*").alias("rows"))
+    return append_stream(counted, bronze_path, checkpoint, trigger, name=None)
 
 
 def drain(query: StreamingQuery) -> list[dict]:

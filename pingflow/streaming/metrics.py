@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pingflow.sources.tables import append
+from pingflow.sources.tables import append, path_exists
 
 
 def record_batch(batch: DataFrame, stream: str, batch_id: int, metrics_path: str) -> None:
@@ -34,13 +37,16 @@ def record_batch(batch: DataFrame, stream: str, batch_id: int, metrics_path: str
     append(row.coalesce(1), metrics_path)
 
 
-def progress_rows(spark, stream: str, progress: list) -> DataFrame:
-    """Spark's own progress reports of a finished query as a DataFrame (one per batch)."""
+def batch_report(spark: SparkSession, progress: Mapping[str, Sequence[dict]], metrics_path: str) -> DataFrame:
+    """One row per stream and batch of a pass (``PassResult.progress``): when it started, how long
+    it took and how many rows it read, with what ``record_batch`` has stored of its events."""
+    observed = lambda stream, p: p["observedMetrics"][stream]["rows"] if stream in (p.get("observedMetrics") or {}) else None
     rows = [
-        (stream, int(p["batchId"]), int(p.get("numInputRows", 0)),
-         int(p.get("durationMs", {}).get("triggerExecution", 0)), p.get("timestamp"))
-        for p in progress
+        (stream, int(p["batchId"]), observed(stream, p), datetime.fromisoformat(p["timestamp"].replace("Z", "+00:00")), int(p.get("durationMs", {}).get("triggerExecution", 0)))
+        for stream, batches in progress.items() for p in batches if p["numInputRows"]
     ]
-    return spark.createDataFrame(
-        rows, "stream string, batch_id bigint, input_rows bigint, trigger_ms bigint, started string"
-    )
+    batches = spark.createDataFrame(rows, "stream string, batch_id bigint, rows bigint, started_at timestamp, batch_ms bigint")
+    if not path_exists(spark, metrics_path):
+        return batches
+    stored = spark.read.parquet(metrics_path).withColumnRenamed("rows", "_stored")
+    return batches.join(stored, ["stream", "batch_id"], "left").withColumn("rows", F.coalesce("rows", "_stored")).drop("_stored")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pingflow.functions.pings import utc_date
+from pingflow.functions.pings import rescued_number, utc_date
 from pingflow.operators import merge, quality
 from pingflow.sources.tables import (
     BRONZE,
@@ -38,7 +38,9 @@ StageHook = Callable[[int, str], None]
 
 
 def silver_rows(classified: DataFrame, clock: Column | None = None, promoted: Mapping[str, str] = {}) -> DataFrame:
-    valid = quality.dedupe_first(quality.valid_rows(classified, clock, promoted))
+    """Valid pings, one per key, with columns for ``promoted`` undeclared fields (column: field)."""
+    fields = {column: rescued_number(F.col("_rescued_data"), field) for column, field in promoted.items()}
+    valid = quality.dedupe_first(quality.valid_rows(classified, clock, fields))
     return conform(valid.withColumn("event_date", utc_date(F.col("event_ts"))), with_columns(SILVER, promoted), "silver")
 
 

@@ -9,7 +9,9 @@ from pingflow.plans.batch import gold_of, silver_of
 from pingflow.sources.landing import read_landing_batch
 from pingflow.sources.tables import BRONZE, GOLD, QUARANTINE, SILVER, read_snapshot, read_table
 from pingflow.streaming.bronze import CheckpointMismatch, ingest_bronze
+from pingflow.streaming.gold import track_latest
 from pingflow.streaming.layout import Layout
+from pingflow.streaming.metrics import batch_report
 from pingflow.streaming.pipeline import run_pass
 from tests.helpers import ping
 
@@ -182,3 +184,29 @@ def test_drain_returns_reports_that_spark_has_dropped():
             return [{"batchId": i, "timestamp": str(i)} for i in range(max(0, self.seen - 100), self.seen)]
 
     assert [r["batchId"] for r in drain(Query())] == list(range(250))
+
+
+def test_batches_report_rows_and_times(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/lake"
+    land_file(landing, "/a/b.json", FILE1, t(3, 13))
+    result = run_pass(spark, landing, root, register_df(spark))
+    report = {r.stream: r for r in batch_report(spark, result.progress, result.layout.metrics).collect()}
+    assert {s: r.rows for s, r in report.items()} == {"bronze": 6, "silver": 6, "gold": 2} and all(r.batch_ms > 0 for r in report.values())
+    assert result.counts == {"bronze": 6, "silver": 2, "quarantine": 2, "gold": 2, "dimension": 2}
+
+
+def test_running_gold_stream_sees_register_changes(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/lake"
+    lay, stages, reg = Layout(root), ("dimension", "bronze", "silver"), register_df(spark)
+    land_file(landing, "/a.json", [ping(truck_id='"T1"', ts=ts(3, 1)), ping(truck_id='"T9"', ts=ts(3, 1))], t(3, 13))
+    run_pass(spark, landing, root, reg, stages=stages)
+    gold = track_latest(spark, lay.silver, lay.gold, lay.dimension, lay.checkpoint("gold"), trigger={"processingTime": "1 second"})
+    try:
+        gold.processAllAvailable()
+        land_file(landing, "/b.json", [ping(truck_id='"T1"', ts=ts(3, 2))], t(3, 14))
+        changed = reg.selectExpr("2 AS snapshot_id", "exported_at + interval 1 day AS exported_at", "truck_id", "make", "model", "capacity_lbs", "home_depot", "region", "'Cy' AS driver")
+        run_pass(spark, landing, root, reg.union(changed), stages=stages)
+        gold.processAllAvailable()
+    finally:
+        gold.stop()
+    assert {r.truck_id: r.driver for r in read_snapshot(spark, lay.gold, GOLD).collect()} == {"T1": "Cy", "T9": "Bo"}
