@@ -20,9 +20,10 @@ from pingflow.llm import tokens
 Piece = tuple[int, int, int]  # document's place in the block, first token, tokens
 
 
-def sequence_cost(capacity: int, overhead: int = 256) -> int:
-    """What training on a sequence costs: its tokens and a fixed part for each sequence."""
-    return capacity + overhead
+def sequence_cost(capacity: int, overhead: int = 32, attention: int = 1 << 16) -> float:
+    """What training on a sequence costs, in tokens: a fixed part, and for each token one and its
+    attention, which costs as much again at a length of ``attention`` tokens."""
+    return overhead + capacity * (1 + capacity / attention)
 
 
 def best_fit(lengths: Sequence[int], capacities: Sequence[int], cost=sequence_cost) -> list[tuple[int, list[Piece]]]:
