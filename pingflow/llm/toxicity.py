@@ -11,6 +11,7 @@ restored text; a word's beginning also catches inflected and compounded forms.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -113,8 +114,21 @@ def restore(text: str, model: np.ndarray) -> str:
     return max(best.items(), key=lambda x: x[1][0] + float(model[x[0] << SYMBOL_BITS & mask]))[1][1]
 
 
+#: Characters of a string that are restored.  Terms are words and their first letters, so what
+#: follows in a longer string could only complete a word of that length.
+LONGEST = 256
+
+
+def _beginning(text: str) -> str:
+    """As much of a string as is restored; three equal characters in a row stand for more."""
+    return text if len(text) <= LONGEST else re.sub(r"(.)\1{3,}", r"\1\1\1", text, flags=re.DOTALL)[:LONGEST]
+
+
 def disguised(chunk: tb.Chunk) -> list[tuple[int, str]]:
-    """(row, string) for strings that have more than one reading and hold a letter."""
+    """(row, string) for strings that have more than one reading and hold a letter.
+
+    Of a string over LONGEST characters long, its beginning.
+    """
     data = folded(chunk.data)
     if not len(data):
         return []
@@ -132,6 +146,7 @@ def disguised(chunk: tb.Chunk) -> list[tuple[int, str]]:
     letters = np.concatenate([[0], np.cumsum(letter)])
     which = np.flatnonzero((marks[blobs.end] > marks[blobs.start]) & (letters[blobs.end] > letters[blobs.start]))
     out = [(int(blobs.row[i]), data[blobs.start[i] : blobs.end[i]].tobytes().decode("utf-8", "ignore").strip("".join(SEPARATORS))) for i in which]
+    out = [(row, _beginning(text)) for row, text in out]
     # Single characters with one space between them, three or more in a row.  A digit beside
     # such a word may be a mere number, so letters in a row are read on their own, too.
     alone = blobs.end - blobs.start == 1
@@ -145,7 +160,7 @@ def disguised(chunk: tb.Chunk) -> list[tuple[int, str]]:
             if letter[blobs.start[run]].any():
                 found.add((int(run[0]), int(run[-1])))
     for first, last in sorted(found):
-        out.append((int(blobs.row[first]), data[blobs.start[first : last + 1]].tobytes().decode()))
+        out.append((int(blobs.row[first]), _beginning(data[blobs.start[first : last + 1]].tobytes().decode())))
     return out
 
 
@@ -238,7 +253,8 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample_rows: in
     """A model: the language from all ``docs``, the terms from ``labels`` (doc_id, toxic) of at
     most ``sample_rows`` documents.
 
-    A term tells if its log odds are ``least_odds`` or more, and ``sure`` standard errors.
+    A term tells if its log odds are ``least_odds`` or more, and ``sure`` standard errors; the
+    model holds the surest ``most_terms`` of them.
     Without toxic or without clean documents every text scores alike.
     """
     language = language_model(docs)
