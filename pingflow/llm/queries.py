@@ -92,7 +92,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each page's capture holds after a round trip through web archives."""
-    page = lambda c: F.nullif(F.regexp_extract(c, r"(-?\d+)$", 1), F.lit("-1")).cast("long")
+    page = lambda c: F.nullif(F.regexp_extract(c, r"(-?\d+)$", 1), F.lit("")).cast("long")
     return warc.archived_pages(spark, _read(spark, data_dir, "pages")).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )

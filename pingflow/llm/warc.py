@@ -56,7 +56,8 @@ def _file_number(size: Column, file_bytes: int) -> Column:
 def write_archives(spark: SparkSession, pages: DataFrame, path: str, least_bytes: int = 1000, file_bytes: int = FILE_BYTES) -> None:
     """Three records for each row of ``pages`` (page_id, url, html) under the new folder ``path``.
 
-    Null html is an empty payload; a null url has no target header.  Of equal payloads of at
+    Null html is an empty payload; a null url has no target header, and a null page_id is left out
+    of the record's name.  Of equal payloads of at
     least ``least_bytes`` bytes, the capture with the largest page_id holds the payload and
     the others refer to it.  A file ends after ``file_bytes`` bytes, so large pages share it with few others.
     """
@@ -66,7 +67,7 @@ def write_archives(spark: SparkSession, pages: DataFrame, path: str, least_bytes
         "refers_to", F.when((F.col("holder") != F.col("page_id")) & (F.octet_length("payload") >= least_bytes), F.col("holder"))
     )
     name = lambda part, page: F.concat(F.lit(f"urn:capture:{part}:"), page.cast("string"))
-    page, target = F.coalesce("page_id", F.lit(-1)), ("WARC-Target-URI", F.col("url"))
+    page, target = F.coalesce(F.col("page_id").cast("string"), F.lit("")), ("WARC-Target-URI", F.col("url"))
     main, link = name("response", page), ("WARC-Concurrent-To", F.concat(F.lit("<"), name("response", page), F.lit(">")))
     digest = ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest"))
     http = lambda n: F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), n.cast("string"), F.lit("\r\n\r\n"))
@@ -95,17 +96,22 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def records(content: memoryview) -> Iterator[tuple]:
     """The records of an archive; lengths, not end marks, bound them, so payloads may hold any
-    text.  A stored payload's digest is computed, and must equal the record's header."""
+    text.  A stored payload's digest is computed, and must equal the record's header.  An archive
+    that was cut off within a record is an error."""
     at = 0
     while at < len(content):
         head_end = at
         step = 1 << 12
         while (found := bytes(content[at : at + step]).find(b"\r\n\r\n")) < 0:
+            if at + step >= len(content):
+                raise ValueError(f"the archive ends within the header of a record at byte {at}")
             step *= 4
         head_end = at + found
         headers = dict(x.split(": ", 1) for x in str(content[at:head_end], "utf-8", "replace").split("\r\n")[1:])
         begin = head_end + 4
         end = begin + int(headers["Content-Length"])
+        if end > len(content):
+            raise ValueError(f"the archive ends within the record at byte {at}")
         block, kind = content[begin:end], headers["WARC-Type"]
         digest, size, note = headers.get("WARC-Payload-Digest", "").removeprefix("sha1:") or None, None, None
         if kind == "response":
