@@ -2,7 +2,9 @@
 
 Patterns find assignments, access key ids and long hexadecimal strings.  Their values, over
 all texts, teach one character model what random strings look like; long ordinary identifiers
-teach another.  Tokens that the first explains clearly better are secrets too.
+teach another.  Tokens that the first explains clearly better are secrets too.  The models judge tokens
+of 20 or more characters; shorter ones hold too little to tell a password from a name, and count
+as secrets only where a pattern finds them.
 """
 
 from __future__ import annotations

@@ -31,7 +31,11 @@ PART = 1 << 16
 
 
 def encode(path: str, text: str | None) -> np.ndarray:
-    """Ids of the text, special tokens' strings being ordinary text; none for null."""
+    """Ids of the text, special tokens' strings being ordinary text; none for null.
+
+    The ids always decode to the text.  They may differ from those of the text encoded in one go
+    in a text of over PART characters with no space after a letter for 2 * PART characters.
+    """
     encoder = encoding(path)
     if not text:
         return np.zeros(0, np.uint32)

@@ -59,6 +59,18 @@ def test_archives_round_trip(spark, small):
     assert warc.archived_pages(spark, pages.limit(0)).count() == 0
 
 
+def test_ids_and_broken_archives(spark, tmp_path):
+    rows = [(-1, "u", "x" * 2000), (-7, "u", "x" * 2000), (None, "u", "y"), (0, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r.page_id: (r.record_type, r.refers_to, r.payload_bytes) for r in queries.archived_captures(spark, str(tmp_path)).collect()}
+    assert got == {-1: ("response", None, 2000), -7: ("revisit", -1, 2000), None: ("response", None, 1), 0: ("response", None, 0)}
+    whole = b"WARC/1.1\r\nWARC-Type: request\r\nWARC-Record-ID: <a>\r\nContent-Length: 3\r\n\r\nabc" + warc.RECORD_END.encode()
+    assert len(list(warc.records(memoryview(whole * 2)))) == 2
+    for cut in (20, len(whole) - 6):
+        with pytest.raises(ValueError, match="archive ends"):
+            list(warc.records(memoryview(whole + whole[:cut])))
+
+
 def test_large_pages_are_spread_over_files(spark, scratch):
     pages = spark.createDataFrame([(i, f"http://a/{i}", f"{i}" * 50_000) for i in range(1, 10)], "page_id long, url string, html string").coalesce(1)
     warc.write_archives(spark, pages, scratch, file_bytes=120_000)
