@@ -50,7 +50,7 @@ def feed_cross_check(device: DataFrame, gateway: DataFrame) -> DataFrame:
     )
 
 
-def _in_space(km: float) -> list[Column]:
+def in_space(km: float) -> list[Column]:
     """A position's three coordinates in space, in units of ``km``.  Distances through the earth are
     never longer than over its surface, and neither poles nor the date line matter."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
@@ -64,7 +64,7 @@ def encounters(silver: DataFrame, within_km: float = 0.2, within_seconds: int =
     lies in its own cell, the other in every cell that it could have a partner in, so that each
     pair meets once.
     """
-    axes = [*_in_space(within_km), F.unix_micros("event_ts") / (within_seconds * 1e6)]
+    axes = [*in_space(within_km), F.unix_micros("event_ts") / (within_seconds * 1e6)]
     names = [f"_cell{k}" for k in range(len(axes))]
     # a little more than the bound, so that rounding loses no pair; the distance itself decides
     margin = 1.001

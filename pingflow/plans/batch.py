@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from pingflow.functions import pings as P
 from pingflow.functions.pings import YARD
-from pingflow.operators import journeys, merge, parse, positions, quality, register, reports, sequences, tracks
+from pingflow.operators import areas, journeys, merge, parse, positions, quality, register, reports, sequences, tracks
 from pingflow.sources.landing import lines_from_table
 from pingflow.session import new_run_dir
 from pingflow.sources.tables import ATTRIBUTES, DIMENSION, GOLD, MIGRATIONS, append, read_snapshot, read_table, write_snapshot, written
@@ -293,6 +293,11 @@ def track_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.track_outlines(_silver(spark, data_dir))
 
 
+def operating_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas where ten or more pings lie within 3 km of each other, linked where they touch."""
+    return areas.operating_areas(_silver(spark, data_dir))
+
+
 def fault_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault codes that trucks report: how often, since when, and with which firmware."""
     valid = quality.valid_rows(classified_of(lines(spark, data_dir)), fields={"diag": P.rescued_field(F.col("_rescued_data"), "diag")})
