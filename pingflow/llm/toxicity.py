@@ -1,8 +1,8 @@
 """Toxicity of documents, with disguised words restored first.
 
 Writers hide insults as ``1d10t``, ``s t u p i d`` or ``loooser``.  A noisy channel explains
-such strings: each character may stand for other letters, separate letters or repeat one.  The
-Viterbi path through these readings, under a character language model of the whole corpus, is
+such strings: each character may stand for other letters, separate letters or words, or repeat one.
+The Viterbi path through these readings, under a character language model of the whole corpus, is
 the restored word.  Plain words have one reading and need no search.
 
 Words and word beginnings that toxic documents use far more often than others then score the
@@ -87,7 +87,7 @@ DISGUISED, SEPARATED, REPEATED = -2.5, -1.0, -1.0
 
 
 def restore(text: str, model: np.ndarray) -> str:
-    """The likeliest word behind lower-case ``text``: the best path through its readings."""
+    """The likeliest words behind lower-case ``text``: the best path through its readings."""
     mask = CODES - 1
     best: dict[int, tuple[float, str]] = {0: (0.0, "")}
     at = 0
@@ -100,6 +100,8 @@ def restore(text: str, model: np.ndarray) -> str:
         options += [(r * k, DISGUISED + (REPEATED if run > k else 0.0)) for r in READINGS.get(c, "") for k in {min(run, 2), 1}]
         if c in SEPARATORS or not options or (c == "!" and end == len(text)):
             options.append(("", SEPARATED))
+        if c in SEPARATORS:
+            options.append((" ", SEPARATED))
         after: dict[int, tuple[float, str]] = {}
         for context, (score, word) in best.items():
             for letters, cost in options:
@@ -114,21 +116,30 @@ def restore(text: str, model: np.ndarray) -> str:
     return max(best.items(), key=lambda x: x[1][0] + float(model[x[0] << SYMBOL_BITS & mask]))[1][1]
 
 
-#: Characters of a string that are restored.  Terms are words and their first letters, so what
-#: follows in a longer string could only complete a word of that length.
-LONGEST = 256
+#: Longer strings are restored in pieces of this many characters, which overlap by UNBROKEN.
+LONGEST, UNBROKEN = 256, 64
+#: What follows the first UNBROKEN characters of a string without separators, such as an encoded
+#: file, begins no word, and terms are words and their beginnings.
+_TAIL = re.compile(rf"([^{re.escape(SEPARATORS)}]{{{UNBROKEN}}})[^{re.escape(SEPARATORS)}]+")
 
 
-def _beginning(text: str) -> str:
-    """As much of a string as is restored; three equal characters in a row stand for more."""
-    return text if len(text) <= LONGEST else re.sub(r"(.)\1{3,}", r"\1\1\1", text, flags=re.DOTALL)[:LONGEST]
+def _pieces(text: str) -> list[str]:
+    """The string in pieces that begin where a word may; a piece that repeats comes once.
 
+    Three equal characters in a row stand for more in a string over LONGEST characters.
+    """
+    if len(text) > LONGEST:
+        text = _TAIL.sub(r"\1", re.sub(r"(.)\1{3,}", r"\1\1\1", text, flags=re.DOTALL))
+    at, out = 0, {text[:LONGEST]: None}
+    while at + LONGEST < len(text):
+        at = 1 + max(text.rfind(c, at, at + LONGEST - UNBROKEN) for c in SEPARATORS)
+        out[text[at : at + LONGEST]] = None
+    return list(out)
 
-def disguised(chunk: tb.Chunk) -> list[tuple[int, str]]:
-    """(row, string) for strings that have more than one reading and hold a letter.
 
-    Of a string over LONGEST characters long, its beginning.
-    """
+def disguised(chunk: tb.Chunk) -> list[tuple[int, str]]:
+    """(row, string) for strings that have more than one reading and hold a letter; very long
+    ones in pieces."""
     data = folded(chunk.data)
     if not len(data):
         return []
@@ -146,7 +157,6 @@ def disguised(chunk: tb.Chunk) -> list[tuple[int, str]]:
     letters = np.concatenate([[0], np.cumsum(letter)])
     which = np.flatnonzero((marks[blobs.end] > marks[blobs.start]) & (letters[blobs.end] > letters[blobs.start]))
     out = [(int(blobs.row[i]), data[blobs.start[i] : blobs.end[i]].tobytes().decode("utf-8", "ignore").strip("".join(SEPARATORS))) for i in which]
-    out = [(row, _beginning(text)) for row, text in out]
     # Single characters with one space between them, three or more in a row.  A digit beside
     # such a word may be a mere number, so letters in a row are read on their own, too.
     alone = blobs.end - blobs.start == 1
@@ -160,8 +170,8 @@ def disguised(chunk: tb.Chunk) -> list[tuple[int, str]]:
             if letter[blobs.start[run]].any():
                 found.add((int(run[0]), int(run[-1])))
     for first, last in sorted(found):
-        out.append((int(blobs.row[first]), _beginning(data[blobs.start[first : last + 1]].tobytes().decode())))
-    return out
+        out.append((int(blobs.row[first]), data[blobs.start[first] : blobs.end[last]].tobytes().decode()))
+    return [(row, piece) for row, text in out for piece in _pieces(text)]
 
 
 class Terms(NamedTuple):
