@@ -1,12 +1,14 @@
 """Verdicts on page addresses: host and path rules, and a character model for the rest.
 
 Addresses that a rule decides are the samples: one smoothed variable-order Markov model learns
-from the allowed ones, another from the blocked ones.  The difference of their log-likelihoods
-per character, with a cut calibrated on the same samples, decides addresses without a rule.
+from the allowed ones, another from the blocked ones.  What the rules look at is left out, as it
+would only teach the rules again.  The difference of log-likelihoods per character decides
+addresses without a rule; its cut is calibrated on every fifth sample, from which nothing is learnt.
 """
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Sequence
 
@@ -39,9 +41,18 @@ def rule_for(rules: Sequence[tuple[str, str]], host: Column, path: Column) -> tu
     return rule, verdict
 
 
-def model_text(url: Column) -> Column:
-    """The address without its scheme, folded to the model's alphabet."""
+def model_text(url: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    """What of the address no rule looks at, folded to the model's alphabet.
+
+    Left out are the scheme, the host's last label, as many leading folders as ``rules`` have, and
+    labels and folders that they name.
+    """
+    folders = max((rule.count("/") - 1 for _, rule in rules), default=0)
+    names = sorted({re.escape(n) for _, rule in rules for n in re.split("[./]", rule.lower()) if n})
     bare = F.lower(F.regexp_replace(url, r"(?s)^.*?://", ""))
+    bare = F.regexp_replace(bare, rf"^([^/?#]*?)(?:\.[^./?#]*)?(?=[/?#]|$)(?:/[^/?#]*(?=/)){{0,{folders}}}", "$1")
+    if names:
+        bare = F.regexp_replace(bare, rf"(?<![^./])(?:{'|'.join(names)})(?![^./?#])\.?", "")
     return F.translate(F.translate(bare, string.digits, "0" * 10), "_=&#%+", "-?????")
 
 
@@ -57,8 +68,9 @@ def filtered(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     split = pages.select("page_id", F.col("url"), host.alias("host"), path.alias("path"))
     rule, decision = rule_for(rules, F.col("host"), F.col("path"))
     ruled = split.select("page_id", "url", "host", "path", rule.alias("rule"), decision.alias("decision"))
-    samples = ruled.where("decision IS NOT NULL").select(model_text(F.col("url")).alias("text"), (F.col("decision") == "allow").alias("positive"))
-    model = markov.calibrated(markov.fit(samples, ALPHABET, ORDER), samples)
-    scored = ruled.withColumn("score", model.score(model_text(F.col("url"))) - model.cut)
+    text = model_text(F.col("url"), rules)
+    samples = ruled.where("decision IS NOT NULL").select(text.alias("text"), (F.col("decision") == "allow").alias("positive"), (F.crc32("url") % 5 == 0).alias("held_out"))
+    model = markov.calibrated(markov.fit(samples.where("NOT held_out"), ALPHABET, ORDER), samples.where("held_out"))
+    scored = ruled.withColumn("score", model.score(text) - model.cut)
     learned = F.when(F.coalesce("score", F.lit(0.0)) >= 0, "allow").otherwise("block")
     return scored.select("page_id", "host", "path", "rule", F.coalesce("decision", learned).alias("verdict"), "score")

@@ -2,15 +2,19 @@
 
 import hashlib
 import os
+import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pingflow.llm import queries, url_filter, warc
 
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 URLS = [None, "", "no scheme", "HTTP://WWW.Example.COM/en/x?y", "http://example.com", "https://a.net/fr/", "ftp://x.org?a=/en/", "a://b://c.com/", "http://xexample.com/en/1", "http://É.com/É\n/en"]
 
+SHOPS, SHELVES = ("casino", "win", "pills", "cheap", "bonus"), ("library", "museum", "archive", "garden", "school")
+
 
 @pytest.fixture(scope="module")
 def small():
@@ -39,6 +43,24 @@ def test_model_separates_addresses(spark):
     assert got == {5000: "block", 5001: "allow"}
 
 
+def test_model_is_right_about_addresses_it_never_saw(spark):
+    # Made-up addresses: shops are blocked, libraries allowed, and a tenth is the other way round.
+    pick = random.Random(1)
+    address = lambda kind, ending: f"http://{pick.choice(SHOPS if kind else SHELVES)}{pick.choice(SHOPS if kind else SHELVES)}.{ending}/{pick.randrange(999)}"
+    rows = [(k, address((k % 2) ^ (k % 10 == 0), "net/es" if k % 2 else "com/de")) for k in range(2000)]
+    rows += [(5000 + k, address(k % 2, "org/es" if k % 3 else "org/de")) for k in range(400)]
+    got = url_filter.filtered(spark.createDataFrame(rows, "page_id long, url string"), queries.URL_RULES).where("page_id >= 5000").collect()
+    for blocked, verdict in enumerate(("allow", "block")):
+        right = [r.verdict == verdict for r in got if r.page_id % 2 == blocked]
+        assert sum(right) >= 0.9 * len(right) > 0
+
+
+def test_what_rules_look_at_teaches_nothing(spark):
+    urls = ["http://www.shop.com/en/a", "http://shop.net/de/a", "http://www.shop.example.org/fr/a", "http://shop/a", "http://comshop.example.com/enter?x", ""]
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").select(url_filter.model_text(F.col("url"), queries.URL_RULES)).collect()
+    assert [r[0] for r in rows] == ["shop/a", "shop/a", "shop./a", "shop/a", "comshop./enter?x", ""]
+
+
 def test_archives_round_trip(spark, small):
     same = "<p>WARC/1.1\r\n\r\n\r\nContent-Length: 5\r\n\r\n" + "é" * 600
     rows = [(r.page_id, r.url, r.html) for r in spark.read.parquet(f"{small}/pages.parquet").collect()]
