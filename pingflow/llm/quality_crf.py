@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pingflow.llm import samples
 from pingflow.llm import textbytes as tb
+from pingflow.llm.staging import staged
 
 _NOT_NEWLINE = tb.byte_table(lambda b: b != 10)
 _SAME = np.arange(256, dtype=np.uint8)
@@ -137,13 +138,20 @@ def _train(found: Lines, good: np.ndarray, steps: int) -> tuple[np.ndarray, np.n
     return theta[:n], theta[n:]
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, steps: int = 100) -> Model:
-    """A model from ``labels`` (doc_id, quality) of at most ``sample_rows`` documents.
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 4000, steps: int = 100, sample_lines: int = 400_000) -> Model:
+    """A model from ``labels`` (doc_id, quality) of at most ``sample_rows`` documents, which have
+    ``sample_lines`` lines at most together: with more, the longest documents teach nothing.
 
     Lines take their document's label at first; then lines of bad documents that look good to
     the field count as good, and it learns again.
     """
-    rows = samples.labelled(docs, labels, "quality", sample_rows).mapInArrow(_measured, "label int, per_row long, features binary, size binary").collect()
+    measured = samples.labelled(docs, labels, "quality", sample_rows).mapInArrow(_measured, "label int, per_row long, features binary, size binary")
+    measured = staged(docs.sparkSession, measured, "measured-lines")
+    total, longest = 0, -1
+    for r in measured.groupBy("per_row").count().orderBy("per_row").collect():
+        total += r["per_row"] * r["count"]
+        longest = r["per_row"] if total <= sample_lines else longest
+    rows = measured.where(F.col("per_row") <= longest).collect()
     rows.sort(key=lambda r: (r.label, bytes(r.features)))
     width = 3 * OWN
     found = Lines(
