@@ -8,8 +8,11 @@ fragment:
    document's hash.
 2. With shingles ordered from rare to frequent, two documents that reach the threshold share
    one within the first ``n - ceil(threshold * n) + 1`` of each.  Documents that share such a
-   shingle meet in a group; large groups are cut into blocks that are compared pairwise.
-3. In a block, overlaps are counted fragment by fragment and summed per pair.  It passes on
+   shingle meet in a group.
+3. A large group is cut into blocks, each with the group's first document, so that near copies
+   of one text are joined with work in proportion to their number.  Only documents that are then
+   still apart from most of their group are compared with the group's other blocks.
+4. In a block, overlaps are counted fragment by fragment and summed per pair.  It passes on
    links that span the block's connected documents, not all its pairs.
 
 Identical documents count as one throughout, so a text copied a million times costs what one
@@ -37,6 +40,10 @@ TAGS = (1 << (64 - KEY_BITS)) - 1
 HOT = TAGS
 HOT_SHARE, HOT_LEAST = 1 / 64, 32
 FLUSH_POSTINGS = 1_000_000
+#: Hot shingles travel to every task as a bitmap of this many bits, however many they are.
+HOT_BITS = 1 << 24
+#: Text whose postings make up one fragment, about: a task holds these at eight bytes a word.
+FRAGMENT_TEXT = 128 << 20
 
 
 def shingle_sets(chunk: tb.Chunk, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,6 +122,20 @@ def _shared(table: pa.Table) -> pa.Table:
     return pa.table({"tag": tag[keep].astype(np.int64), "token": token, "documents": count[at][keep].astype(np.int32)})
 
 
+def _bitmap(tokens: DataFrame) -> np.ndarray:
+    """The bits that ``tokens`` (token) set, in words of 64: two megabytes for any number of rows."""
+    bit = F.col("token").bitwiseAND(HOT_BITS - 1)
+    words = tokens.groupBy(F.shiftright(bit, 6).alias("at")).agg(F.bit_or(F.expr("shiftleft(1L, cast(token & 63 AS INT))")).alias("bits")).toArrow()
+    bitmap = np.zeros(HOT_BITS // 64, np.int64)
+    bitmap[words.column("at").to_numpy()] = words.column("bits").to_numpy()
+    return bitmap
+
+
+def _marked(bitmap: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Whether each token's bit is set, which it may also be by another token."""
+    return (bitmap[(token & (HOT_BITS - 1)) >> 6] >> (token & 63)) & 1 == 1
+
+
 def _documents(batches: Iterator[pa.RecordBatch], n: int, percent: int, bits: int, hot: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Per document: set size and id; and what its prefix has of the hot shingles."""
     shift = np.uint64(SHINGLE_BITS - KEY_BITS - bits)
@@ -125,7 +146,7 @@ def _documents(batches: Iterator[pa.RecordBatch], n: int, percent: int, bits: in
             token = (shingle >> shift).astype(np.int64)
             new = np.ones(len(token), bool)
             new[1:] = (token[1:] != token[:-1]) | (row[1:] != row[:-1])
-            is_hot = np.isin(token, hot) & new
+            is_hot = _marked(hot, token) & new
             calm = np.bincount(row[new & ~is_hot], minlength=len(sizes))
             left = np.where(sizes > 0, _prefix(sizes, percent) - calm, 0)
             of, at = row[is_hot], token[is_hot]
@@ -200,6 +221,34 @@ def components(spark: SparkSession, links: DataFrame) -> DataFrame:
             return labels
 
 
+def _first_blocks(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each document in one block of its group, and the group's leader in all of them."""
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    at = F.explode(F.when(F.col("set_id") == F.col("leader"), every).otherwise(F.array(own)))
+    return members.join(sized(blocks), "leader").select("set_id", "first_id", "leader", at.alias("i")).withColumn("j", F.col("i"))
+
+
+def still_apart(spark: SparkSession, members: DataFrame, labels: DataFrame, block: int) -> DataFrame:
+    """Pairs of blocks (leader, i, j) with their documents in which a link may still be missing.
+
+    ``members`` (leader, set_id, first_id) are groups, ``labels`` (node, root) what is connected
+    so far.  Those connected with most of their group needn't meet each other again: the others
+    fill a group's first blocks, and only these meet all blocks.
+    """
+    rooted = members.join(labels, F.col("set_id") == F.col("node"), "left").select("leader", "set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
+    rooted = staged(spark, rooted, "rooted-groups")
+    most = rooted.groupBy("leader", "root").agg(F.count("*").alias("n")).groupBy("leader").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+    cut = lambda n: F.ceil(n / block).cast("int")
+    most = staged(spark, most.select("leader", F.col("most.root").alias("most"), cut(F.col("n") - F.col("most.n")).alias("apart"), cut(F.col("most.n")).alias("joined")), "groups-apart")
+    within = lambda n: F.pmod(F.xxhash64("set_id"), F.col(n)).cast("int")
+    joined = F.col("root") == F.col("most")
+    own = F.when(joined, F.col("apart") + within("joined")).otherwise(within("apart"))
+    others = F.sequence(F.lit(0), F.when(joined, F.col("apart")).otherwise(F.col("apart") + F.col("joined")) - 1)
+    placed = rooted.join(sized(most), "leader").select("set_id", "first_id", "leader", own.alias("own"), F.explode(others).alias("other"))
+    return placed.select("set_id", "first_id", "leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5, percent: int = 80, block: int = 64) -> DataFrame:
     """Per row of ``docs`` (doc_id, text; other columns are ignored): ``doc_id``, ``n_shingles``
     and ``component_id``, the smallest doc_id that links lead to.
@@ -211,12 +260,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     group are compared at a time.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Fragments grow in number with the text, not in size; few texts still use all tasks.
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // FRAGMENT_TEXT))
     bits = min(SHINGLE_BITS - KEY_BITS, max(1, (parts - 1).bit_length()))
     postings = docs.select("text").mapInArrow(lambda it: _postings(it, shingle_words, bits), "fragment int, postings binary")
     shared = staged(spark, postings.groupBy("fragment").applyInArrow(_shared, "tag long, token long, documents int"), "shared-shingles")
-    # A shingle is hot if at least a 64th of some task's documents have it, which few can be.
-    hot = np.array(sorted(r.token for r in shared.where(F.col("tag") == HOT).select("token").collect()), np.int64)
+    # A shingle is hot if at least a 64th of some task's documents have it.  One that only shares
+    # a hot one's bit counts as both hot and rare, which can add candidates but lose none.
+    hot = _bitmap(shared.where(F.col("tag") == HOT))
     found = staged(spark, docs.mapInArrow(
         lambda it: _documents(it, shingle_words, percent, bits, hot),
         "doc_id long, n_shingles long, set_id long, tag long, calm long, hot array<long>",
@@ -239,14 +291,19 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     members = staged(spark, prefixes.join(leaders, "token").select("leader", "set_id", "first_id").distinct(), "members")
     blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     blocks = staged(spark, blocks, "blocks")
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    placed = members.join(sized(blocks), "leader").select(
-        "set_id", "leader", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).select("set_id", "leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    wanted = staged(spark, members.select(F.col("first_id").alias("doc_id")).distinct(), "candidates")
-    texts = docs.join(sized(wanted), "doc_id", "left_semi").select("text").mapInArrow(lambda it: _sets(it, shingle_words), "set_id long, shingles binary")
-    links = placed.join(texts, "set_id").groupBy("leader", "i", "j").applyInArrow(lambda t: _links(t, percent), "a long, b long")
+
+    def compared(placed: DataFrame, candidates: DataFrame) -> DataFrame:
+        wanted = staged(spark, candidates.select(F.col("first_id").alias("doc_id")).distinct(), "candidates")
+        texts = docs.join(sized(wanted), "doc_id", "left_semi").select("text").mapInArrow(lambda it: _sets(it, shingle_words), "set_id long, shingles binary")
+        return placed.drop("first_id").join(texts, "set_id").groupBy("leader", "i", "j").applyInArrow(lambda t: _links(t, percent), "a long, b long")
+
+    links = staged(spark, compared(_first_blocks(members, blocks), members), "links")
     labels = components(spark, links)
+    large = blocks.where("blocks > 1").select("leader")
+    apart = staged(spark, still_apart(spark, members.join(sized(large), "leader"), labels, block), "blocks-apart")
+    more = staged(spark, compared(apart, apart), "more-links")
+    if more.limit(1).count():
+        labels = components(spark, links.union(more))
 
     rooted = sets.select("set_id", "first_id").join(labels, F.col("set_id") == F.col("node"), "left").select("set_id", "first_id", F.coalesce("root", "set_id").alias("root"))
     rooted = staged(spark, rooted, "rooted")
