@@ -2,14 +2,16 @@
 
 Patterns find assignments, access key ids and long hexadecimal strings.  Their values, over
 all texts, teach one character model what random strings look like; long ordinary identifiers
-teach another.  Tokens that the first explains clearly better are secrets too.  The models judge tokens
-of 20 or more characters; shorter ones hold too little to tell a password from a name, and count
-as secrets only where a pattern finds them.
+teach another.  Tokens that the first explains clearly better are secrets too.  The models judge
+tokens of 20 or more characters, and those of 12 or more that mix small letters, capitals and
+digits, by a limit learned from beginnings of that length.  Other short tokens hold too little to tell a password from a name or
+a number, and count as secrets only where a pattern finds them.
 """
 
 from __future__ import annotations
 
 import string
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -26,13 +28,27 @@ PATTERNS = (
 )
 #: A quicker test that every text with a kept match passes.
 HINTS = {"assign": r"(?i)password|passwd|secret|token|api_?key", "access": "AKIA[A-Z0-9]{12}", "hex": "[0-9a-f]{32}"}
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: Tokens from LONG characters on, and mixed ones from SHORT on.
+SHORT, LONG = 12, 20
+_T = "[A-Za-z0-9+/_=-]"
+TOKEN = rf"(?<!{_T})(?:{_T}{{{LONG},}}|(?={_T}{{{SHORT},}})(?={_T}*[0-9])(?={_T}*[a-z])(?={_T}*[A-Z]){_T}+)"
 IDENTIFIER = r"(?<![A-Za-z0-9+/_=-])[A-Za-z][A-Za-z_-]{11,}(?![A-Za-z0-9+/_=-])"
 RANDOM = "random"
 ALPHABET = string.ascii_letters + string.digits
 SPANS = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
 
 
+class Model(NamedTuple):
+    """Compares random strings with identifiers; ``short_cut``, never below the
+    ratio's own cut, is the limit for tokens under LONG characters."""
+
+    ratio: markov.Ratio
+    short_cut: float
+
+    def is_random(self, token: Column) -> Column:
+        return self.ratio.score(token) > F.when(F.char_length(token) < LONG, self.short_cut).otherwise(self.ratio.cut)
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int, rank: int, hint: str) -> Column:
     """All matches with their places: what lies between matches is what ``split`` returns."""
     regex = F.lit(pattern)
@@ -59,7 +75,7 @@ def known_secrets(text: Column) -> Column:
     return F.array_sort(F.concat(*(_spans(text, kind, p, group, least, rank, HINTS[kind]) for rank, (kind, p, group, least) in enumerate(PATTERNS))))
 
 
-def fit(docs: DataFrame) -> markov.Ratio:
+def fit(docs: DataFrame) -> Model:
     """The model, from the values of known secrets and the long identifiers of all ``docs``."""
     text = F.coalesce("text", F.lit(""))
     sample = lambda value, positive: F.struct(value.alias("text"), F.lit(positive).alias("positive"))
@@ -71,40 +87,51 @@ def fit(docs: DataFrame) -> markov.Ratio:
     samples = docs.select(F.inline(found)).groupBy("text", "positive").agg(F.count("*").alias("copies")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # A random string is rare among identifiers: letting one of these through costs more.
-        return markov.calibrated(markov.fit(samples, ALPHABET, 2), samples, least_precision_odds=100.0)
+        ratio = markov.calibrated(markov.fit(samples, ALPHABET, 2), samples, least_precision_odds=100.0)
+        beginnings = samples.withColumn("text", F.substring("text", 1, SHORT))
+        return Model(ratio, max(ratio.cut, markov.calibrated(ratio, beginnings, least_precision_odds=100.0).cut))
     finally:
         samples.unpersist()
 
 
-def scanned(docs: DataFrame, model: markov.Ratio | None = None) -> DataFrame:
-    """``docs`` with ``secrets``: spans (start, rank, kind, end, value) in code points, by start.
+def _unused(name: str, df: DataFrame) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def scanned(docs: DataFrame, model: Model | None = None, into: str = "secrets") -> DataFrame:
+    """``docs`` with ``into``: spans (start, rank, kind, end, value) in code points, by start.
 
     Spans of one kind don't overlap, spans of different kinds may; those that the model adds
     overlap none.  Null and empty texts have none; repeated rows have theirs each.  A column
-    named ``secrets`` is replaced.
+    named as ``into`` is replaced, all others are kept.
     """
     model = model or fit(docs)
     text = F.coalesce("text", F.lit(""))
-    rank = len(PATTERNS)
-    both = docs.withColumns({"secrets": known_secrets(text), "_tokens": _spans(text, RANDOM, TOKEN, 0, 20, rank, TOKEN)})
-    added = F.filter("_tokens", lambda t: ~F.exists("secrets", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])) & (model.score(t["value"]) > model.cut))
-    return both.withColumn("secrets", F.when(F.size("_tokens") == 0, F.col("secrets")).otherwise(F.array_sort(F.concat("secrets", added)))).drop("_tokens")
+    known, tokens = _unused("known", docs), _unused("tokens", docs)
+    both = docs.withColumns({known: known_secrets(text), tokens: _spans(text, RANDOM, TOKEN, 0, SHORT, len(PATTERNS), TOKEN)})
+    added = F.filter(tokens, lambda t: ~F.exists(known, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])) & model.is_random(t["value"]))
+    return both.withColumn(into, F.when(F.size(tokens) == 0, F.col(known)).otherwise(F.array_sort(F.concat(known, added)))).drop(known, tokens)
 
 
-def redacted(docs: DataFrame, mark: str = "[secret]", model: markov.Ratio | None = None) -> DataFrame:
+def redacted(docs: DataFrame, mark: str = "[secret]", model: Model | None = None) -> DataFrame:
     """``docs``, all columns kept, with ``mark`` in place of each secret in ``text``; a column
     ``n_chars`` follows the new text."""
-    found = scanned(docs, model)
+    secrets = _unused("secrets", docs)
+    found = scanned(docs, model, secrets)
     text = F.col("text")
     rest = F.aggregate(
-        "secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
+        secrets, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
         lambda a, s: F.struct(
             F.greatest(a["at"], s["end"]).alias("at"),
             F.when(s["start"] < a["at"], a["out"]).otherwise(F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(mark))).alias("out"),
         ),
         lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.char_length(text))),
     )
-    clean = found.withColumn("text", F.when(F.size("secrets") == 0, text).otherwise(rest))
+    clean = found.withColumn("text", F.when(F.size(secrets) == 0, text).otherwise(rest))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("secrets") == 0, F.col("n_chars")).otherwise(F.char_length("text")).cast(docs.schema["n_chars"].dataType))
+        clean = clean.withColumn("n_chars", F.when(F.size(secrets) == 0, F.col("n_chars")).otherwise(F.char_length("text")).cast(docs.schema["n_chars"].dataType))
     return clean.select(docs.columns)
