@@ -4,8 +4,8 @@ Patterns find assignments, access key ids and long hexadecimal strings.  Their v
 all texts, teach one character model what random strings look like; long ordinary identifiers
 teach another.  Tokens that the first explains clearly better are secrets too.  The models judge
 tokens of 20 or more characters, and those of 12 or more that mix small letters, capitals and
-digits, by a limit learned from beginnings of that length.  Other short tokens hold too little to tell a password from a name or
-a number, and count as secrets only where a pattern finds them.
+digits, by a limit learned from beginnings of that length.  Other short tokens hold too little to
+tell a password from a name or a number, and count as secrets only where a pattern finds them.
 """
 
 from __future__ import annotations
