@@ -1,5 +1,6 @@
 """Incremental passes over small landed files written by the test."""
 
+import glob
 import os
 from datetime import datetime, timezone
 
@@ -210,3 +211,16 @@ def test_running_gold_stream_sees_register_changes(spark, scratch):
     finally:
         gold.stop()
     assert {r.truck_id: r.driver for r in read_snapshot(spark, lay.gold, GOLD).collect()} == {"T1": "Cy", "T9": "Bo"}
+
+
+def test_small_snapshots_take_one_file(spark, scratch):
+    trucks = [f"T{k}" for k in range(40)]
+    land_file(f"{scratch}/landing", "/1.json", [ping(f'"{truck}"') for truck in trucks], t(3, 12))
+    register = spark.createDataFrame(
+        [(1, t(1, 0), truck, "Harlow", "HX-9", 33000, "Millbrook", "Central", "Ann") for truck in trucks],
+        "snapshot_id int, exported_at timestamp, truck_id string, make string, model string, capacity_lbs int, home_depot string, region string, driver string",
+    )
+    result = run_pass(spark, f"{scratch}/landing", f"{scratch}/lake", register)
+    assert (result.counts["gold"], result.counts["dimension"]) == (40, 40)
+    for path in (result.layout.gold, result.layout.dimension):
+        assert len(glob.glob(f"{path}/v*/part-*")) == 1
