@@ -224,3 +224,14 @@ def test_small_snapshots_take_one_file(spark, scratch):
     assert (result.counts["gold"], result.counts["dimension"]) == (40, 40)
     for path in (result.layout.gold, result.layout.dimension):
         assert len(glob.glob(f"{path}/v*/part-*")) == 1
+
+
+def test_a_backlog_of_files_is_not_looked_up_in_a_task_each(spark, scratch):
+    for k in range(100):
+        land_file(f"{scratch}/landing", f"/{k}.json", [ping()], t(3, 12))
+    result = run_pass(spark, f"{scratch}/landing", f"{scratch}/lake", stages=("bronze",))
+    tracker = spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup(result.progress["bronze"][0]["runId"])
+    stages = [tracker.getStageInfo(s) for j in jobs for s in tracker.getJobInfo(j).stageIds]
+    assert result.counts["bronze"] == 100
+    assert stages and max(s.numTasks for s in stages) < 100
