@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from datetime import datetime, timedelta, timezone
 from itertools import groupby
 
@@ -68,6 +69,18 @@ def test_driver_log_credits_pings_and_ways_to_the_driver_of_the_time(spark):
         assert math.isclose(r.distance_km, distance, abs_tol=1e-6)
 
 
+def test_a_busy_trucks_pings_are_dealt_out_by_day(spark):
+    _, silver = made_up_silver(spark)
+    register = spark.createDataFrame([(1, START, "T0", "Ann")], "snapshot_id int, exported_at timestamp, truck_id string, driver string")
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large register
+    try:
+        plan = journeys.truck_days(silver, register, "driver")._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert re.search(r"hashpartitioning\(truck_id#\d+, log_date#\d+, \d+\)", plan)
+
+
 def test_holes_lie_between_numbers_that_arrived(spark):
     top = 2**63 - 1
     seqs = ["5", '"0007"', "7", "20000", "-3", "8.5", '"x"', "null", str(top), str(top + 1), "20001"]
