@@ -53,3 +53,11 @@ def test_text_after_an_object_and_repeated_keys(spark):
     got = parse.parse_pings(lines_df(spark, lines)).orderBy("line_no").collect()
     assert [r.truck_id for r in got] == [None, None, None, "B", "C", "D"]
     assert ["_corrupt_record" in (r._rescued_data or "") for r in got] == [True] * 3 + [False] * 3
+
+
+def test_a_pings_fields_come_from_its_line_in_one_step(spark):
+    got = parse.parse_pings(lines_df(spark, [ping(extra='"speed":7')])).where("truck_id = 'TRK-1' AND _rescued_data IS NOT NULL")
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate inline") == 1  # each further one would write all values anew
+    assert plan.index("Filter") < plan.index("Generate inline")  # what is kept is decided on parsed values
+    assert got.count() == 1
