@@ -235,3 +235,17 @@ def test_a_backlog_of_files_is_not_looked_up_in_a_task_each(spark, scratch):
     stages = [tracker.getStageInfo(s) for j in jobs for s in tracker.getJobInfo(j).stageIds]
     assert result.counts["bronze"] == 100
     assert stages and max(s.numTasks for s in stages) < 100
+
+
+def test_a_batch_holds_raw_text_of_rejected_pings_only(spark):
+    from pingflow.operators.parse import parse_pings
+    from pingflow.operators.quality import classify
+    from pingflow.streaming.refine import kept_columns
+    from tests.helpers import lines_df
+
+    classified = classify(parse_pings(lines_df(spark, [ping(), ping(lat='"north"')])))
+    good, bad = kept_columns(classified).orderBy("line_no").collect()
+    assert (good.id, good.lat, good.reason, good.truck_id, good.latitude, good.event_ts) == ("TRK-1", 41.85, None, None, None, None)
+    assert (bad.latitude, bad.truck_id, bad.reason) == ("north", "TRK-1", "missing or invalid latitude")
+    assert "_rescued_data" not in kept_columns(classified).columns
+    assert "_rescued_data" in kept_columns(classified, {"speed_kmh": "speed_kph"}).columns
