@@ -249,3 +249,13 @@ def test_a_batch_holds_raw_text_of_rejected_pings_only(spark):
     assert (bad.latitude, bad.truck_id, bad.reason) == ("north", "TRK-1", "missing or invalid latitude")
     assert "_rescued_data" not in kept_columns(classified).columns
     assert "_rescued_data" in kept_columns(classified, {"speed_kmh": "speed_kph"}).columns
+
+
+def test_batches_of_a_capped_run_share_its_time(spark, scratch):
+    landing, lay = f"{scratch}/landing", Layout(f"{scratch}/pipe")
+    for n in range(3):
+        land_file(landing, f"/gw-0/batch-{n}.ndjson", FILE1, t(3, 13 + n))
+    done = run_pass(spark, landing, lay.root, stages=("bronze",), max_files_per_trigger=1).progress["bronze"]
+    assert len([p for p in done if p["numInputRows"]]) == 3
+    bronze = read_table(spark, lay.bronze, BRONZE)
+    assert bronze.count() == 3 * (len(FILE1) - 1) and bronze.select("_ingested_at").distinct().count() == 1
