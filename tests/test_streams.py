@@ -2,13 +2,16 @@
 
 import glob
 import os
+import threading
 from datetime import datetime, timezone
 
 import pytest
 
 from pingflow.plans.batch import gold_of, silver_of
+from pingflow.session import together
 from pingflow.sources.landing import read_landing_batch
 from pingflow.sources.tables import BRONZE, GOLD, QUARANTINE, SILVER, read_snapshot, read_table
+from pingflow.streaming import refine
 from pingflow.streaming.bronze import CheckpointMismatch, ingest_bronze
 from pingflow.streaming.gold import track_latest
 from pingflow.streaming.layout import Layout
@@ -259,3 +262,30 @@ def test_batches_of_a_capped_run_share_its_time(spark, scratch):
     assert len([p for p in done if p["numInputRows"]]) == 3
     bronze = read_table(spark, lay.bronze, BRONZE)
     assert bronze.count() == 3 * (len(FILE1) - 1) and bronze.select("_ingested_at").distinct().count() == 1
+
+
+def test_silver_and_quarantine_are_written_at_the_same_time(spark, scratch, monkeypatch):
+    landing, lay, both = f"{scratch}/landing", Layout(f"{scratch}/pipe"), threading.Barrier(2, timeout=60)
+    for name in ("insert_into_silver", "insert_into_quarantine"):
+        insert = getattr(refine, name)
+        monkeypatch.setattr(refine, name, lambda *args, insert=insert: (both.wait(), insert(*args)))
+    land_file(landing, "/gw-0/batch-1.ndjson", FILE1, t(3, 13))
+    counts = run_pass(spark, landing, lay.root, stages=("bronze", "silver")).counts
+    assert (counts["silver"], counts["quarantine"]) == (2, 2)
+
+
+def test_steps_end_before_an_error_among_them_is_raised(spark):
+    ended, failed = [], threading.Event()
+
+    def fail():
+        failed.set()
+        raise ValueError("first")
+
+    def end():
+        failed.wait(60)
+        ended.append(spark.range(5).count())
+
+    with pytest.raises(ValueError, match="first"):
+        together(spark, fail, end)
+    assert ended == [5]
+    assert together(spark, lambda: 1, lambda: 2) == [1, 2]
