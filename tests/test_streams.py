@@ -13,7 +13,7 @@ from pingflow.sources.landing import read_landing_batch
 from pingflow.sources.tables import BRONZE, GOLD, QUARANTINE, SILVER, read_snapshot, read_table
 from pingflow.streaming import refine
 from pingflow.streaming.bronze import CheckpointMismatch, ingest_bronze
-from pingflow.streaming.gold import track_latest
+from pingflow.streaming.gold import track_latest, update_gold
 from pingflow.streaming.layout import Layout
 from pingflow.streaming.metrics import batch_report
 from pingflow.streaming.pipeline import run_pass
@@ -289,3 +289,14 @@ def test_steps_end_before_an_error_among_them_is_raised(spark):
         together(spark, fail, end)
     assert ended == [5]
     assert together(spark, lambda: 1, lambda: 2) == [1, 2]
+
+
+def test_gold_holds_one_row_per_truck_of_a_batch(spark, scratch, monkeypatch):
+    held, kind = [], type(spark.range(1))
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *level: held.append(df.count()) or persist(df, *level))
+    pings = spark.range(1000).selectExpr("concat('T', id % 4) truck_id", "41D latitude", "-87D longitude", "timestamp_seconds(id) event_ts")
+    assert update_gold(pings, f"{scratch}/gold", f"{scratch}/dimension") == 1
+    assert held == [4]
+    assert {r.event_ts.timestamp() for r in read_snapshot(spark, f"{scratch}/gold", GOLD).collect()} == {996, 997, 998, 999}
+    assert update_gold(pings, f"{scratch}/gold", f"{scratch}/dimension") is None
